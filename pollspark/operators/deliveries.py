@@ -4,74 +4,101 @@ Poll files are re-sent: a wave may arrive again as a correction (new file name
 or same name, later receipt time) and some files were loaded twice. A
 delivery is one (recu_le, fichier) pair. The current table keeps, for every
 wave, only the lines of its latest delivery, each line once.
+
+A delivered line is identified by (fichier, ligne, recu_le): lines equal on
+those are exact copies. Copies are therefore removed with a hash ``distinct``
+over the line identity plus whichever columns the caller needs, so that
+unused wide columns (long source URLs) never leave the scan and no
+sort-based aggregation over all rows is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollspark.functions.names import add_canonical_name
 from pollspark.functions.numbers import parse_decimal, sample_weight
 from pollspark.schemas import FIRST_ROUND_COLUMNS, RUNOFF_COLUMNS
 
-
-def latest_delivery(rows: DataFrame, wave: str) -> DataFrame:
-    """Keep the lines of each wave's latest delivery, each delivered line once.
-
-    The latest delivery is the greatest (recu_le, fichier) per wave. It is
-    found by an aggregate, which combines map-side, so a wave holding a large
-    share of all rows never lands whole in one task; the lines are then kept
-    by a semi-join on (wave, recu_le, fichier). Spark broadcasts the
-    one-row-per-wave side when its measured size allows and shuffles
-    otherwise. Copies share (wave, recu_le, fichier, ligne), and the join
-    output is already partitioned on a prefix of that key, so removing them
-    needs no further shuffle of the full table.
-    """
-    latest = (rows.groupBy(wave)
-              .agg(F.max(F.struct("recu_le", "fichier")).alias("_d"))
-              .select(wave, F.col("_d.recu_le").alias("recu_le"),
-                      F.col("_d.fichier").alias("fichier")))
-    current = rows.join(latest, [wave, "recu_le", "fichier"], "left_semi")
-    return current.dropDuplicates([wave, "recu_le", "fichier", "ligne"])
+LINE = ["fichier", "ligne", "recu_le"]
 
 
-def type_first_round(rows: DataFrame, aliases: DataFrame, *,
-                     keep_raw_size: bool = False) -> DataFrame:
-    """Parse scores and sizes, add the sample weight ``poids`` and the
-    canonical name ``candidat_normalise``.
+def latest_delivery(rows: DataFrame, wave: str,
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """Lines of each wave's latest delivery (greatest recu_le, then greatest
+    fichier), each delivered line once, restricted to ``columns`` plus the
+    wave and line identity.
 
-    With ``keep_raw_size`` the delivered size text is kept as
-    ``echantillon_texte`` for validation.
+    The latest delivery is ranked among the distinct deliveries: the hash
+    ``distinct`` combines map-side, so a wave holding a large share of all
+    rows never lands whole in one task, and the ranking window then sorts
+    only a few deliveries per wave. Lines are kept by a semi-join on
+    (wave, recu_le, fichier): Spark broadcasts the one-row-per-wave side when
+    its measured size allows and shuffles both sides otherwise (adaptive
+    execution then splits a skewed wave).
     """
-    typed = rows
-    if keep_raw_size:
-        typed = typed.withColumn("echantillon_texte", F.col("echantillon_exprimes"))
-    typed = typed.withColumns({
-        "score": parse_decimal("score"),
-        "echantillon_exprimes": parse_decimal("echantillon_exprimes"),
-    }).withColumn("poids", sample_weight("echantillon_exprimes"))
-    typed = add_canonical_name(typed, aliases)
-    extra = ["echantillon_texte"] if keep_raw_size else []
-    return typed.select(*FIRST_ROUND_COLUMNS, *extra)
-
-
-def prepare_first_round(raw: DataFrame, aliases: DataFrame, *,
+    keep = list(dict.fromkeys([wave, *LINE, *(columns if columns is not None else rows.columns)]))
+    deliveries = rows.select(wave, "recu_le", "fichier").distinct()
+    newest_first = Window.partitionBy(wave).orderBy(F.col("recu_le").desc(),
+                                                    F.col("fichier").desc())
+    latest = (deliveries.withColumn("_rank", F.row_number().over(newest_first))
+              .filter(F.col("_rank") == 1).drop("_rank"))
+    current = rows.select(*keep).join(latest, [wave, "recu_le", "fichier"], "left_semi")
+    # One shuffle on the line identity spreads even a very large file over
+    # many tasks, and it already clusters copies together, so the distinct
+    # that follows runs in parallel without a second exchange.
+    return current.repartition(*LINE).distinct()
+
+
+# Source columns each derived column is computed from.
+_DERIVED_FROM = {"poids": "echantillon_exprimes", "candidat_normalise": "candidat",
+                 "echantillon_texte": "echantillon_exprimes"}
+
+
+def prepare_first_round(raw: DataFrame, aliases: DataFrame,
+                        columns: Sequence[str] | None = None, *,
                         keep_raw_size: bool = False) -> DataFrame:
     """Current typed first-round table: latest delivery of each ``poll_id``,
-    copies once, numbers parsed, weights and canonical names added."""
-    return type_first_round(latest_delivery(raw, "poll_id"), aliases,
-                            keep_raw_size=keep_raw_size)
-
+    copies once, score and size parsed, sample weight ``poids`` and
+    canonical name ``candidat_normalise`` added.
 
-def prepare_runoff(raw: DataFrame) -> DataFrame:
+    ``columns`` limits the output to those typed columns (plus the line
+    identity); by default every column is kept. With ``keep_raw_size`` the
+    delivered size text is kept as ``echantillon_texte`` for validation.
+    """
+    wanted = list(columns) if columns is not None else list(FIRST_ROUND_COLUMNS)
+    if keep_raw_size:
+        wanted.append("echantillon_texte")
+    source = [_DERIVED_FROM.get(c, c) for c in wanted]
+    current = latest_delivery(raw, "poll_id", source)
+    if "echantillon_texte" in wanted:
+        current = current.withColumn("echantillon_texte", F.col("echantillon_exprimes"))
+    if "score" in current.columns:
+        current = current.withColumn("score", parse_decimal("score"))
+    if "echantillon_exprimes" in current.columns:
+        current = current.withColumn("echantillon_exprimes", parse_decimal("echantillon_exprimes"))
+    if "poids" in wanted:
+        current = current.withColumn("poids", sample_weight("echantillon_exprimes"))
+    if "candidat_normalise" in wanted:
+        current = add_canonical_name(current, aliases)
+    order = [c for c in FIRST_ROUND_COLUMNS if c in set(wanted) | set(LINE) | {"poll_id"}]
+    return current.select(*order, *(["echantillon_texte"] if keep_raw_size else []))
+
+
+def prepare_runoff(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current typed runoff table: latest delivery of each ``duel_id``, copies
     once, score parsed. Names stay as published."""
-    current = latest_delivery(raw, "duel_id")
-    return current.withColumn("score", parse_decimal("score")).select(*RUNOFF_COLUMNS)
+    current = latest_delivery(raw, "duel_id", columns)
+    if "score" in current.columns:
+        current = current.withColumn("score", parse_decimal("score"))
+    return current.select(*[c for c in RUNOFF_COLUMNS if c in current.columns])
 
 
-def distinct_measures(measures: DataFrame) -> DataFrame:
-    """Policy measures with exact repeats removed (a catalogue line is
-    identified by its file and line)."""
-    return measures.dropDuplicates(["fichier", "ligne"])
+def distinct_measures(measures: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Policy measures with exact repeats removed; ``columns`` (plus the
+    catalogue line identity) limits what is read."""
+    keep = list(dict.fromkeys(["fichier", "ligne", *(columns or measures.columns)]))
+    return measures.select(*keep).distinct()

@@ -11,27 +11,33 @@ from pollspark.sources.tables import read_table
 
 def quarantine_first_round(spark: SparkSession, root: str) -> DataFrame:
     """Current first-round rows failing validation, with the first rule."""
-    return qa.quarantine_first_round(first_round(spark, root, keep_raw_size=True))
+    columns = ["scrutin", "poll_id", "scenario_id", "scenario", "institut", "candidat",
+               "score", "echantillon_exprimes", "terrain_end"]
+    return qa.quarantine_first_round(first_round(spark, root, columns, keep_raw_size=True))
 
 
 def quarantine_runoff(spark: SparkSession, root: str) -> DataFrame:
     """Current runoff rows failing validation, with the first rule."""
-    return qa.quarantine_runoff(runoff(spark, root))
+    columns = ["scrutin", "duel_id", "duel", "candidat", "score", "terrain_end",
+               "echantillon_exprimes"]
+    return qa.quarantine_runoff(runoff(spark, root, columns))
 
 
 def alias_variant_audit(spark: SparkSession, root: str) -> DataFrame:
     """Published names that are case, blank or Unicode-form variants."""
-    return qa.alias_variant_audit(first_round(spark, root))
+    return qa.alias_variant_audit(first_round(spark, root, ["scrutin", "candidat"]))
 
 
 def alias_usage(spark: SparkSession, root: str) -> DataFrame:
     """Spellings merged into each canonical name, with counts."""
-    return qa.alias_usage(first_round(spark, root))
+    columns = ["scrutin", "candidat", "candidat_normalise", "poll_id"]
+    return qa.alias_usage(first_round(spark, root, columns))
 
 
 def poll_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-scenario row, missing-score, total and repeated-name counts."""
-    return qa.poll_quality_report(first_round(spark, root))
+    columns = ["scrutin", "poll_id", "scenario_id", "candidat_normalise", "score"]
+    return qa.poll_quality_report(first_round(spark, root, columns))
 
 
 def late_delivery_report(spark: SparkSession, root: str, max_days: int = 14) -> DataFrame:

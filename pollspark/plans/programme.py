@@ -20,7 +20,9 @@ def filter_measures(spark: SparkSession, root: str,
                     candidates: Sequence[str] | None = DEFAULT_CANDIDATES,
                     categories: Sequence[str] | None = DEFAULT_CATEGORIES) -> DataFrame:
     """Measures of the chosen candidates in the chosen policy areas."""
-    rows = ms.filter_measures(measures(spark, root), candidates, categories)
+    columns = ["scrutin", "candidat", "mesure", "categorie", "sens_budgetaire",
+               "montant_externe_bas_mde", "montant_externe_haut_mde", "statut_2027"]
+    rows = ms.filter_measures(measures(spark, root, columns), candidates, categories)
     return rows.select("scrutin", "candidat", "mesure", "categorie", "sens_budgetaire",
                        "montant_externe_bas_mde", "montant_externe_haut_mde",
                        "statut_2027", "fichier", "ligne")
@@ -28,7 +30,9 @@ def filter_measures(spark: SparkSession, root: str,
 
 def cost_midpoints(spark: SparkSession, root: str) -> DataFrame:
     """Midpoints of external cost ranges, smallest first."""
-    rows = ms.cost_midpoints(ms.default_filter(measures(spark, root)))
+    columns = ["scrutin", "candidat", "mesure", "categorie", "sens_budgetaire",
+               "montant_externe_bas_mde", "montant_externe_haut_mde"]
+    rows = ms.cost_midpoints(ms.default_filter(measures(spark, root, columns)))
     return rows.select("scrutin", "candidat", "mesure", "sens_budgetaire",
                        "montant_externe_bas_mde", "montant_externe_haut_mde",
                        "milieu_estimation_mde", "fichier", "ligne")
@@ -36,19 +40,21 @@ def cost_midpoints(spark: SparkSession, root: str) -> DataFrame:
 
 def measure_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Side-by-side comparison view of the default selection."""
-    return ms.default_filter(measures(spark, root)).select(
+    return ms.default_filter(measures(spark, root, ms.COMPARISON_COLUMNS)).select(
         *ms.COMPARISON_COLUMNS, "fichier", "ligne")
 
 
 def measure_budget(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and spending view of the default selection."""
-    return ms.default_filter(measures(spark, root)).select(
+    columns = ms.BUDGET_COLUMNS + ["categorie"]
+    return ms.default_filter(measures(spark, root, columns)).select(
         *ms.BUDGET_COLUMNS, "fichier", "ligne")
 
 
 def measure_feasibility(spark: SparkSession, root: str) -> DataFrame:
     """Feasibility view of the default selection."""
-    return ms.default_filter(measures(spark, root)).select(
+    columns = ms.FEASIBILITY_COLUMNS + ["categorie"]
+    return ms.default_filter(measures(spark, root, columns)).select(
         *ms.FEASIBILITY_COLUMNS, "fichier", "ligne")
 
 

@@ -1,7 +1,13 @@
-"""Current typed tables built straight from the source folder."""
+"""Current typed tables built straight from the source folder.
+
+Jobs name the columns they use so that only those are read and carried
+through the de-duplication; ``None`` keeps every column.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pollspark.operators.deliveries import (distinct_measures, prepare_first_round,
@@ -9,18 +15,19 @@ from pollspark.operators.deliveries import (distinct_measures, prepare_first_rou
 from pollspark.sources.tables import read_table
 
 
-def first_round(spark: SparkSession, root: str, *, keep_raw_size: bool = False) -> DataFrame:
+def first_round(spark: SparkSession, root: str, columns: Sequence[str] | None = None, *,
+                keep_raw_size: bool = False) -> DataFrame:
     """The current typed first-round table of the folder ``root``."""
     return prepare_first_round(read_table(spark, root, "first_round_polls"),
                                read_table(spark, root, "candidate_aliases"),
-                               keep_raw_size=keep_raw_size)
+                               columns, keep_raw_size=keep_raw_size)
 
 
-def runoff(spark: SparkSession, root: str) -> DataFrame:
+def runoff(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The current typed runoff table of the folder ``root``."""
-    return prepare_runoff(read_table(spark, root, "runoff_polls"))
+    return prepare_runoff(read_table(spark, root, "runoff_polls"), columns)
 
 
-def measures(spark: SparkSession, root: str) -> DataFrame:
+def measures(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The policy-measure catalogue with exact repeats removed."""
-    return distinct_measures(read_table(spark, root, "policy_measures"))
+    return distinct_measures(read_table(spark, root, "policy_measures"), columns)
