@@ -46,7 +46,7 @@ def read_delivery_stream(spark: SparkSession, folder: str, name: str, *,
     so a file is consumed once even across restarts.
     """
     reader = (spark.readStream.schema(SOURCE_SCHEMAS[name])
-              .option("latestFirst", False))
+              .option("latestFirst", False).option("recursiveFileLookup", True))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
