@@ -132,9 +132,24 @@ def top_candidates(view: DataFrame, k: int = 8, by: Sequence[str] = GROUP) -> Da
 
 
 def top_candidates_trend(view: DataFrame, k: int = 4, by: Sequence[str] = GROUP) -> DataFrame:
-    """Weighted trend of the ``k`` leading candidates (by peak) of each group."""
-    leaders = top_candidates(view, k, by).select(*by, "candidat")
-    return weighted_trend(view, by, candidates=leaders)
+    """Weighted trend of the ``k`` leading candidates (by peak) of each group.
+
+    One pass over the rows: a per-day aggregate carries both the day's
+    weighted mean and its highest score; a candidate's peak and rank are then
+    windows over that reduced table (dates x candidates per group), so the
+    table is read and de-duplicated once.
+    """
+    rows = _not_null(view, *by, "candidat_normalise")
+    per_day = (rows.groupBy(*by, F.col("terrain_end").alias("date"),
+                            F.col("candidat_normalise").alias("candidat"))
+               .agg(weighted_mean().alias("score"), F.max("score").alias("_day_peak")))
+    peaks = per_day.withColumn(
+        "_peak", F.max("_day_peak").over(Window.partitionBy(*by, "candidat")))
+    rank = Window.partitionBy(*by).orderBy(F.col("_peak").desc(), F.col("candidat").asc())
+    ranked = (peaks.filter(F.col("_peak").isNotNull())
+              .withColumn("_position", F.dense_rank().over(rank)))
+    return (ranked.filter((F.col("_position") <= k) & F.col("date").isNotNull())
+            .select(*by, "date", "candidat", "score"))
 
 
 def scenario_matrix(polls: DataFrame) -> DataFrame:
@@ -204,13 +219,17 @@ def institute_activity(polls: DataFrame) -> DataFrame:
                  F.max("terrain_end").alias("latest_date")))
 
 
-def approx_coverage_summary(polls: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per contest, HyperLogLog estimates of distinct waves and institutes.
+def approx_coverage_summary(polls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per contest, HyperLogLog sketch estimates of distinct waves and
+    institutes.
 
-    Sketches merge map-side in fixed memory, so the cost does not grow with
-    the number of distinct values; the estimate is a deterministic function
-    of the input."""
+    Sketches (2^lg_config_k buckets; relative standard error about
+    1.04 / 2^(lg_config_k / 2), 0.8 % by default) merge map-side in fixed
+    memory, so the cost does not grow with the number of distinct values,
+    and the estimate is a deterministic function of the input."""
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
     return (polls.groupBy("scrutin")
-            .agg(F.approx_count_distinct("poll_id", relative_error).alias("vagues"),
-                 F.approx_count_distinct("institut", relative_error).alias("instituts"),
+            .agg(estimate("poll_id").alias("vagues"),
+                 estimate("institut").alias("instituts"),
                  F.max("terrain_end").alias("latest_date")))
