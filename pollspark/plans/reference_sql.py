@@ -31,9 +31,13 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "distinct_measures")
 
 
-def reference_sql(name: str) -> str:
-    """The complete SQL statement for job ``name``."""
-    body = _read(name)
+def compose(body: str, skip: str | None = None) -> str:
+    """``body`` with the building blocks it names prepended as CTEs."""
     ctes = [f"{rel} AS (\n{_read(block)}\n)" for rel, block in BUILDING_BLOCKS.items()
-            if block != name and re.search(rf"\b{rel}\b", body)]
+            if block != skip and re.search(rf"\b{rel}\b", body)]
     return f"WITH {', '.join(ctes)}\n{body}" if ctes else body
+
+
+def reference_sql(name: str) -> str:
+    """The complete SQL statement for job ``name``."""
+    return compose(_read(name), skip=name)

@@ -2,7 +2,7 @@
 there is nothing to count, and the same estimate on every run."""
 
 from pollspark.plans import first_round as jobs
-from pollspark.plans.reference_sql import reference_sql
+from pollspark.plans.reference_sql import compose
 from tests.helpers import duck
 
 
@@ -10,8 +10,7 @@ def test_estimates_within_five_percent(spark, data_dir):
     root = str(data_dir / "sf0.01")
     exact_sql = ("SELECT scrutin, count(DISTINCT poll_id), count(DISTINCT institut), "
                  "max(terrain_end) FROM current_first_round GROUP BY scrutin")
-    exact = {r[0]: r[1:] for r in duck(root).sql(
-        reference_sql("contest_overview").split("\nSELECT")[0] + "\n" + exact_sql).fetchall()}
+    exact = {r[0]: r[1:] for r in duck(root).sql(compose(exact_sql)).fetchall()}
     got = jobs.approx_coverage_summary(spark, root)
     rows = got.collect()
     assert {r.scrutin for r in rows} == set(exact)
