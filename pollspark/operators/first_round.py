@@ -233,3 +233,29 @@ def approx_coverage_summary(polls: DataFrame, lg_config_k: int = 14) -> DataFram
             .agg(estimate("poll_id").alias("vagues"),
                  estimate("institut").alias("instituts"),
                  F.max("terrain_end").alias("latest_date")))
+
+
+def house_effects(view: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
+    """Each institute's lean per canonical candidate and group: its own
+    sample-weighted average minus the weighted average over all institutes.
+
+    Rows with a missing score are left out of both means, so one unreadable
+    score does not hide an institute. Both means come from one
+    map-side-combined aggregate per (group, candidate, institute); the
+    all-institute mean is then summed from those partial sums over the
+    reduced table, so the rows are read once.
+    """
+    rows = _not_null(view, *by, "candidat_normalise", "score")
+    per_institute = (rows.groupBy(*by, F.col("candidat_normalise").alias("candidat"), "institut")
+                     .agg(F.sum(F.col("score") * F.col("poids")).alias("_sw"),
+                          F.sum("poids").alias("_w"),
+                          F.count(F.lit(1)).alias("points")))
+    everyone = Window.partitionBy(*by, "candidat")
+    own = F.col("_sw") / F.col("_w")
+    overall = F.sum("_sw").over(everyone) / F.sum("_w").over(everyone)
+    return (per_institute
+            .withColumn("score_institut", own)
+            .withColumn("score_ensemble", overall)
+            .withColumn("ecart", own - overall)
+            .select(*by, "candidat", "institut", "points", "score_institut",
+                    "score_ensemble", "ecart"))

@@ -148,3 +148,9 @@ def approx_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct waves and institutes per contest."""
     columns = ["scrutin", "institut", "poll_id", "terrain_end"]
     return fr.approx_coverage_summary(first_round(spark, root, columns))
+
+
+def institute_house_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each institute's lean per candidate, contest and scenario relative to
+    the all-institute weighted average."""
+    return fr.house_effects(fr.poll_view(first_round(spark, root, AVERAGE_INPUT)))

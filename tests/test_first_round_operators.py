@@ -115,3 +115,14 @@ def test_grouped_result_equals_separate_results(spark):
     assert together == sorted(apart)
     again = sorted(tuple(r) for r in fr.weighted_average(cur.repartition(7)).collect())
     assert again == together
+
+
+def test_house_effects_against_hand_computation(spark):
+    rows = [raw_row("P1", 1, "A", "30", "100", inst="I1", ligne=2),
+            raw_row("P2", 1, "A", "20", "400", inst="I2", ligne=2, fichier="f2.csv"),
+            raw_row("P3", 1, "A", "n.d.", "400", inst="I2", ligne=2, fichier="f3.csv")]
+    got = {r.institut: r for r in fr.house_effects(fr.poll_view(build(spark, rows))).collect()}
+    overall = (30 * 10 + 20 * 20) / 30
+    assert got["I1"].ecart == pytest.approx(30 - overall)
+    assert got["I2"].ecart == pytest.approx(20 - overall)
+    assert got["I2"].points == 1 and got["I1"].score_ensemble == pytest.approx(overall)
