@@ -91,6 +91,12 @@ def duel_matrix(duels: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIRING, "candidat").agg(F.avg("score").alias("score"))
 
 
+def duel_matrix_wide(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The long duel matrix pivoted to one column per published name in
+    ``names`` (given explicitly so the schema does not depend on data)."""
+    return matrix.groupBy(*PAIRING).pivot("candidat", list(names)).agg(F.first("score"))
+
+
 def duel_list(duels: DataFrame) -> DataFrame:
     """Pairing labels of each contest numbered in order of first appearance in
     receipt order; a NULL label is one value."""

@@ -30,3 +30,17 @@ def test_round_trip_keeps_values_order_and_bom(spark, tmp_path):
 def test_empty_frame_gives_header_only(spark, tmp_path):
     path = write_single_csv(spark.createDataFrame([], SCHEMA), str(tmp_path / "vide.csv"))
     assert open(path, encoding="utf-8-sig").read() == "nom,valeur,jour,note\n"
+
+
+def test_delivery_csv_reads_into_the_same_current_table(spark, data_dir, tmp_path):
+    from pollspark.operators.deliveries import prepare_first_round
+    from pollspark.sources.tables import read_csv_table, read_table
+    from tests.helpers import canonical, collect
+
+    root = str(data_dir / "odd")
+    raw = read_table(spark, root, "first_round_polls")
+    aliases = read_table(spark, root, "candidate_aliases")
+    path = write_single_csv(raw, str(tmp_path / "sondages.csv"))
+    from_csv = read_csv_table(spark, path, "first_round_polls", multi_line=True)
+    assert canonical(collect(prepare_first_round(from_csv, aliases))) == \
+        canonical(collect(prepare_first_round(raw, aliases)))

@@ -98,3 +98,15 @@ def test_macro_labels_and_changelog_order(spark):
     got = [(r.date_affichee, r.description) for r in changelog_view(log).collect()]
     assert got == [("01/08/2026", 'avec "guillemets", virgule'), ("09/07/2026", "b"),
                    ("09/07/2026", "a"), (None, "z")]
+
+
+def test_wide_matrices_have_the_requested_columns(spark):
+    from pollspark.operators.first_round import scenario_matrix_wide
+    long = spark.createDataFrame([("C", "x", "S1", 10.0), ("C", "x", "S2", 12.0), ("C", "y", "S1", 5.0)],
+                                 "scrutin string, candidat string, scenario string, score double")
+    wide = scenario_matrix_wide(long, ["S1", "S2", "S3"])
+    assert wide.columns == ["scrutin", "candidat", "S1", "S2", "S3"]
+    assert sorted(map(tuple, wide.collect())) == [("C", "x", 10.0, 12.0, None), ("C", "y", 5.0, None, None)]
+    duels = spark.createDataFrame([("C", "a vs b", "a", 54.0), ("C", "a vs b", "b", 46.0)],
+                                  "scrutin string, duel string, candidat string, score double")
+    assert ro.duel_matrix_wide(duels, ["a", "b"]).collect()[0][2:] == (54.0, 46.0)
