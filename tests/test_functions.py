@@ -47,7 +47,8 @@ def test_day_month_year(spark):
 
 
 def test_fold_ignores_case_outer_blanks_and_unicode_form():
-    nfd = "Élise Martin"          # made-up name, decomposed accent
+    nfd = unicodedata.normalize("NFD", "\u00c9lise Martin")  # made-up name, decomposed accent
+    assert len(nfd) == len("\u00c9lise Martin") + 1
     assert _fold_text(nfd) == _fold_text(" élise MARTIN ") == "élise martin"
     assert _fold_text("Martin Élise") != _fold_text("Élise Martin")
     assert _fold_text(None) is None
