@@ -26,8 +26,19 @@ from pollspark.schemas import FIRST_ROUND_COLUMNS, RUNOFF_COLUMNS
 LINE = ["fichier", "ligne", "recu_le"]
 
 
+def latest_deliveries(deliveries: DataFrame, wave: str) -> DataFrame:
+    """The latest (recu_le, fichier) of each wave among ``deliveries``
+    (columns wave, recu_le, fichier; repeats allowed)."""
+    distinct = deliveries.select(wave, "recu_le", "fichier").distinct()
+    newest_first = Window.partitionBy(wave).orderBy(F.col("recu_le").desc(),
+                                                    F.col("fichier").desc())
+    return (distinct.withColumn("_rank", F.row_number().over(newest_first))
+            .filter(F.col("_rank") == 1).drop("_rank"))
+
+
 def latest_delivery(rows: DataFrame, wave: str,
-                    columns: Sequence[str] | None = None) -> DataFrame:
+                    columns: Sequence[str] | None = None,
+                    deliveries: DataFrame | None = None) -> DataFrame:
     """Lines of each wave's latest delivery (greatest recu_le, then greatest
     fichier), each delivered line once, restricted to ``columns`` plus the
     wave and line identity.
@@ -38,14 +49,11 @@ def latest_delivery(rows: DataFrame, wave: str,
     only a few deliveries per wave. Lines are kept by a semi-join on
     (wave, recu_le, fichier): Spark broadcasts the one-row-per-wave side when
     its measured size allows and shuffles both sides otherwise (adaptive
-    execution then splits a skewed wave).
+    execution then splits a skewed wave). ``deliveries`` may supply the
+    (wave, recu_le, fichier) pairs from a smaller index than ``rows``.
     """
     keep = list(dict.fromkeys([wave, *LINE, *(columns if columns is not None else rows.columns)]))
-    deliveries = rows.select(wave, "recu_le", "fichier").distinct()
-    newest_first = Window.partitionBy(wave).orderBy(F.col("recu_le").desc(),
-                                                    F.col("fichier").desc())
-    latest = (deliveries.withColumn("_rank", F.row_number().over(newest_first))
-              .filter(F.col("_rank") == 1).drop("_rank"))
+    latest = latest_deliveries(rows if deliveries is None else deliveries, wave)
     current = rows.select(*keep).join(latest, [wave, "recu_le", "fichier"], "left_semi")
     # One shuffle on the line identity spreads even a very large file over
     # many tasks, and it already clusters copies together, so the distinct
