@@ -109,11 +109,12 @@ def duel_list(duels: DataFrame) -> DataFrame:
 def runoff_pair_check(duels: DataFrame) -> DataFrame:
     """Runoff questions whose sides are missing, too many, unreadable or do
     not add up to exactly 100, with the first rule broken."""
-    stats = duels.groupBy("duel_id").agg(
-        F.max("scrutin").alias("scrutin"),
-        F.count(F.lit(1)).alias("lignes"),
-        F.sum("score").alias("somme"),
+    per_contest = duels.groupBy("duel_id", "scrutin").agg(
+        F.count(F.lit(1)).alias("lignes"), F.sum("score").alias("somme"),
         F.count("score").alias("_scored"))
+    stats = per_contest.groupBy("duel_id").agg(
+        F.max("scrutin").alias("scrutin"), F.sum("lignes").alias("lignes"),
+        F.sum("somme").alias("somme"), F.sum("_scored").alias("_scored"))
     motif = (F.when(F.col("lignes") == 1, "ligne_manquante")
              .when(F.col("lignes") > 2, "lignes_en_trop")
              .when(F.col("_scored") < F.col("lignes"), "score_illisible")

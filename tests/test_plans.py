@@ -47,3 +47,16 @@ def test_sql_only_jobs_stay_in_the_jvm(spark, root, job):
 def test_cleaning_never_sorts_all_rows_for_deduplication(spark, root):
     text = plan(first_round.weighted_average(spark, root))
     assert "SortAggregate" not in text
+
+
+@pytest.mark.parametrize("job", [audits.poll_quality_report, audits.late_delivery_report,
+                                 audits.redelivery_report, runoff.runoff_pair_check])
+def test_audits_aggregate_by_hash(spark, root, job):
+    """A string maximum may be sort-based, but only over rows a hash
+    aggregate has already reduced: below every SortAggregate the next
+    aggregate or scan is a HashAggregate."""
+    lines = plan(job(spark, root)).split("\n")
+    for i, line in enumerate(lines):
+        if "SortAggregate" in line and "partial_" in line:
+            below = next(x for x in lines[i + 1:] if "HashAggregate" in x or "FileScan" in x)
+            assert "HashAggregate" in below
