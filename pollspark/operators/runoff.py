@@ -100,7 +100,10 @@ def duel_matrix_wide(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
 def duel_list(duels: DataFrame) -> DataFrame:
     """Pairing labels of each contest numbered in order of first appearance in
     receipt order; a NULL label is one value."""
-    firsts = duels.groupBy(*PAIRING).agg(
+    # first line of each delivery by hash aggregation, then the earliest
+    # delivery over those reduced rows
+    per_delivery = duels.groupBy(*PAIRING, "recu_le", "fichier").agg(F.min("ligne").alias("ligne"))
+    firsts = per_delivery.groupBy(*PAIRING).agg(
         F.min(F.struct("recu_le", "fichier", "ligne")).alias("_first"))
     w = Window.partitionBy("scrutin").orderBy("_first")
     return firsts.select(*PAIRING, F.row_number().over(w).alias("position"))

@@ -50,7 +50,9 @@ def test_cleaning_never_sorts_all_rows_for_deduplication(spark, root):
 
 
 @pytest.mark.parametrize("job", [audits.poll_quality_report, audits.late_delivery_report,
-                                 audits.redelivery_report, runoff.runoff_pair_check])
+                                 audits.redelivery_report, runoff.runoff_pair_check,
+                                 runoff.duel_list, programme.measure_cards,
+                                 programme.programme_candidate_list])
 def test_audits_aggregate_by_hash(spark, root, job):
     """A string maximum may be sort-based, but only over rows a hash
     aggregate has already reduced: below every SortAggregate the next
