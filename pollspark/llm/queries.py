@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pollspark.llm.mixing import mix_sources
 from pollspark.llm.quality import quality_rules
+from pollspark.llm.repeats import remove_repeats
+from pollspark.llm.similar_sets import near_duplicates
 from pollspark.llm.url_filter import url_filter
 
 
@@ -39,3 +41,15 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter(read(spark, root, "pages").select("page_id", "url")).select(
         "page_id", "url_check.host", "url_check.path", "url_check.rule", "url_check.verdict",
         "url_check.pattern")
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the passages of 35 words that occur more than once."""
+    return (remove_repeats(read(spark, root, "documents").select("doc_id", "text"))
+            .select("doc_id", "repeats.n_words", "repeats.n_removed",
+                    F.sha2("repeats.kept", 256).alias("kept_sha256")))
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates(read(spark, root, "documents"))
