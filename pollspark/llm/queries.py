@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollspark.llm.mixing import mix_sources
+from pollspark.llm.nearest import nearest_neighbours
 from pollspark.llm.quality import quality_rules
 from pollspark.llm.repeats import remove_repeats
 from pollspark.llm.similar_sets import near_duplicates
+from pollspark.llm.subwords import encode_texts
 from pollspark.llm.url_filter import url_filter
 
 
@@ -53,3 +57,25 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates(read(spark, root, "documents"))
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder, by default the one named by the
+    environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and of their decoding."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file(tokenizers)).select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+        F.coalesce(F.get("tokens.ends", F.size("tokens.ends") - 1), F.lit(0)).alias("n_bytes"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
