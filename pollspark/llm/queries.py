@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollspark.llm.languages import identify, learn
+from pollspark.llm.main_text import extract_main_text, learn_weights
 from pollspark.llm.mixing import mix_sources
 from pollspark.llm.nearest import nearest_neighbours
 from pollspark.llm.quality import quality_rules
@@ -79,3 +81,20 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read(spark, root, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a third of them is held out from learning."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = learn(docs.where(~held_out))
+    return (identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+            .select("doc_id", "held_out", F.col("language.name").alias("lang_pred"), "language.score",
+                    F.size("language.spans").alias("n_spans")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read(spark, root, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, learn_weights(pages)).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
