@@ -58,7 +58,7 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
-    return near_duplicates(read(spark, root, "documents"))
+    return near_duplicates(read(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollspark.llm.components import components
@@ -176,7 +176,9 @@ def compare(batches):
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, text_key, first) for every row of
+    ``docs``; ``text_key`` is a hash of the text, and ``first`` marks the
+    document that stands for its group.
 
     A text's set holds its distinct runs of five words, A-Z lower-cased; with
     fewer words, the whole text as one. Two documents are linked when their
@@ -235,11 +237,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     label = components(first.union(second))
     named = (scanned.join(label, scanned["set"] == label["node"], "left")
              .withColumn("_group", F.coalesce("label", "set")))
-    smallest = (named.where("size > 0").groupBy("_group").agg(F.min("doc_id").alias("component_id")))
-    return (named.select("doc_id", "size", F.when(F.col("size") > 0, F.col("_group")).alias("_group"))
+    ranked = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    smallest = named.where("size > 0").groupBy("_group").agg(F.min(ranked).alias("_first"))
+    return (named.withColumn("_group", F.when(F.col("size") > 0, F.col("_group")))
             .join(smallest, "_group", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+                    F.when(F.col("_first").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id"))
+                    .alias("component_id"), "text_key",
+                    (F.col("_first").isNull() | (F.col("_first") == ranked)).alias("first")))
+
+
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with
+    the smallest id. Texts without shingles all stay; of rows that repeat both
+    id and text, one does."""
+    kept = (near_duplicates(docs, key, text).where("first")
+            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
+    row = Window.partitionBy("_id", "_key").orderBy(F.lit(0))
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce(text, F.lit(""))))
+    return (keyed.join(kept, (F.col("_text_key") == F.col("_key")) & F.col(key).eqNullSafe(F.col("_id")))
+            .withColumn("_row", F.row_number().over(row)).where("_row = 1").select(*docs.columns))
 
 
 def still_apart(shared: DataFrame, labels: DataFrame, fits) -> DataFrame:

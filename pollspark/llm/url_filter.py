@@ -47,7 +47,7 @@ SITE_RULES = (
 # Addresses of advertising, tracking, gambling and adult sites.
 PATTERN_RULES = tuple(PatternRule(p) for p in (
     "^ads-track.", "^adserver.", "^doubleclick.", "^banner-ads.", "^tracker.", "^telemetry.",
-    "/ads/*/click^", "/affiliate/*/redirect^", "^online-casino.", "^casino-bonus.", "^free-porn.",
+    "/ads/*/click^", "/affiliate/*/redirect^", "^online-casino.", "^casino-bonus.", "^free-porn.", "^cheap-pills.", "^online-pharmacy.",
     "^xxx-videos.", "^adult-webcam.",
 ))
 
