@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollspark.llm.components import components
@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORDS = 5            # words of a shingle
 PERCENT = 80         # least intersection, in percent of the union
 ORDERS = (1, 2, 3)   # seeds of the further token orders
-FREQUENT = 2000      # a shingle in more than one of so many documents comes last
+FREQUENT = 8000      # a shingle in more than one of so many documents comes last
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +134,13 @@ def with_leader(batches):
                               ["shingle", "set", "size", "rank", "lead", "lead_size", "lead_rank"])
 
 
+def fits(size: str, other_size: str, rank: str, other_rank: str) -> Column:
+    """Whether two sets can be similar enough if they share nothing before a
+    common shingle at these ranks."""
+    left = F.least(F.col(size) - F.col(rank), F.col(other_size) - F.col(other_rank))
+    return left * (100 + PERCENT) >= (F.col(size) + F.col(other_size)) * PERCENT
+
+
 def close(batches):
     for batch in batches:
         a, b = batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist()
@@ -187,8 +194,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     and is linked with nothing. Repeated rows and ids are allowed.
 
     Equal sets count as one from the start. A first round compares the sets
-    with a shingle in common to the first of them only, which joins large
-    groups of copies at once; a second round compares what shares a shingle
+    with a shingle in common to one of them only, the one with fewest rare
+    shingles: among edited copies that is the original, and the group is
+    joined at once. A second round compares what shares a shingle
     but is still apart. So no pair of a group of copies is listed twice, and
     no link between different texts is lost.
     """
@@ -201,13 +209,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min(F.struct("doc_id", "text_key")).alias("doc"), F.min("size").alias("size"),
         F.first("profile").alias("profile")), "distinct-sets")
     # At most FREQUENT times the mean set size, however large the table is.
-    often = max(20, scanned.count() // FREQUENT)
+    often = max(8, scanned.count() // FREQUENT)
     frequent = np.array([r[0] for r in scanned.select(F.inline("common")).groupBy("shingle")
                          .agg(F.sum("texts").alias("n")).where(F.col("n") >= often)
                          .select("shingle").collect()], np.int64).view(np.uint64)
 
     rows = (keyed.mapInArrow(prefixes(frequent), "shingle long, set long, size int, rank int"))
-    shared = stored(rows.repartition("shingle").sortWithinPartitions("shingle", "size", "set")
+    shared = stored(rows.repartition("shingle").sortWithinPartitions("shingle", "rank", "set")
                     .mapInArrow(with_leader, "shingle long, set long, size int, rank int, "
                                              "lead long, lead_size int, lead_rank int"), "shared-shingles")
 
@@ -228,12 +236,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return stored(likely.select("a", "b").join(side("a"), "a").join(side("b"), "b")
                       .mapInArrow(compare, "a long, b long"), "similar-pairs")
 
-    fits = lambda n, m, i, j: (
-        (F.greatest(n, m) * PERCENT <= F.least(n, m) * 100)
-        & ((F.col(i) + F.col(j)) * (100 + PERCENT) <= (F.col(n) + F.col(m)) * (100 - PERCENT)))
     first = linked(shared.where(fits("size", "lead_size", "rank", "lead_rank"))
                    .select(F.col("lead").alias("a"), F.col("set").alias("b")))
-    second = linked(still_apart(shared, components(first), fits))
+    second = linked(still_apart(shared, components(first)))
     label = components(first.union(second))
     named = (scanned.join(label, scanned["set"] == label["node"], "left")
              .withColumn("_group", F.coalesce("label", "set")))
@@ -259,7 +264,7 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
             .withColumn("_row", F.row_number().over(row)).where("_row = 1").select(*docs.columns))
 
 
-def still_apart(shared: DataFrame, labels: DataFrame, fits) -> DataFrame:
+def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs with a shingle in common whose sets aren't in one component yet.
 
     One side leaves out the largest component of each shingle, so a group of
