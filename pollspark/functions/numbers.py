@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A readable number: optional sign, digits with an optional '.' fraction (or
 # '.' and digits), optional exponent. Anything else is missing: '12,5',
 # '1 050', 'n.d.', 'NaN', 'inf' and the empty string all give NULL.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Sample size assumed when a scenario's size is missing or unreadable.
 DEFAULT_SAMPLE_SIZE = 1000.0

@@ -62,12 +62,12 @@ def latest_snapshot(view: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
     """Rows on the greatest fieldwork end date of each group; several waves
     ending that day all stay.
 
-    The latest date comes from a map-side-combined aggregate and the rows are
-    kept by a semi-join on (group, date), which spreads a large group over
-    many tasks by date instead of sorting it in one window partition.
+    The rows are read once: the rank filter lets Spark drop older ones in every
+    task before the shuffle.
     """
-    latest = view.groupBy(*by).agg(F.max("terrain_end").alias("terrain_end"))
-    return view.join(latest, [*by, "terrain_end"], "left_semi")
+    newest = Window.partitionBy(*by).orderBy(F.col("terrain_end").desc())
+    return (_not_null(view, *by, "terrain_end").withColumn("_rank", F.rank().over(newest))
+            .filter("_rank = 1").drop("_rank"))
 
 
 def latest_leaders(snapshot: DataFrame, n: int = 2, by: Sequence[str] = GROUP) -> DataFrame:
@@ -219,19 +219,15 @@ def institute_activity(polls: DataFrame) -> DataFrame:
                  F.max("terrain_end").alias("latest_date")))
 
 
-def approx_coverage_summary(polls: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Per contest, HyperLogLog sketch estimates of distinct waves and
-    institutes.
+def approx_coverage_summary(polls: DataFrame, error: float = 0.015) -> DataFrame:
+    """Per contest, estimates of the distinct waves and institutes, with a
+    relative standard error of ``error``.
 
-    Sketches (2^lg_config_k buckets; relative standard error about
-    1.04 / 2^(lg_config_k / 2), 0.8 % by default) merge map-side in fixed
-    memory, so the cost does not grow with the number of distinct values,
-    and the estimate is a deterministic function of the input."""
-    def estimate(c):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+    The estimates combine map-side in fixed memory and depend on the values
+    alone, not on the order in which rows arrive."""
     return (polls.groupBy("scrutin")
-            .agg(estimate("poll_id").alias("vagues"),
-                 estimate("institut").alias("instituts"),
+            .agg(F.approx_count_distinct("poll_id", error).alias("vagues"),
+                 F.approx_count_distinct("institut", error).alias("instituts"),
                  F.max("terrain_end").alias("latest_date")))
 
 

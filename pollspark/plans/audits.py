@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollspark.operators import quality as qa
-from pollspark.plans.tables import first_round, runoff
+from pollspark.plans.tables import first_round, runoff, written
 from pollspark.sources.tables import read_table
 
 
@@ -13,14 +13,15 @@ def quarantine_first_round(spark: SparkSession, root: str) -> DataFrame:
     """Current first-round rows failing validation, with the first rule."""
     columns = ["scrutin", "poll_id", "scenario_id", "scenario", "institut", "candidat",
                "score", "echantillon_exprimes", "terrain_end"]
-    return qa.quarantine_first_round(first_round(spark, root, columns, keep_raw_size=True))
+    return written(qa.quarantine_first_round(first_round(spark, root, columns, keep_raw_size=True)),
+                   "first-round-quarantine")
 
 
 def quarantine_runoff(spark: SparkSession, root: str) -> DataFrame:
     """Current runoff rows failing validation, with the first rule."""
     columns = ["scrutin", "duel_id", "duel", "candidat", "score", "terrain_end",
                "echantillon_exprimes"]
-    return qa.quarantine_runoff(runoff(spark, root, columns))
+    return written(qa.quarantine_runoff(runoff(spark, root, columns)), "runoff-quarantine")
 
 
 def alias_variant_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollspark.operators import first_round as fr
 from pollspark.operators import qualification as q
-from pollspark.plans.tables import first_round
+from pollspark.plans.tables import first_round, written
 
 # The national presidential contest and its line-ups are the default subject
 # of the single-scenario views.
@@ -31,8 +31,8 @@ SNAPSHOT_INPUT = GROUPING + ["scenario_id", "poll_id", "terrain_end", "candidat"
 
 
 def prepare_first_round(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered first-round rows to the current typed table."""
-    return first_round(spark, root)
+    """Delivered first-round rows to the current typed table, which is written."""
+    return written(first_round(spark, root), "first-round")
 
 
 def filter_polls(spark: SparkSession, root: str, scrutin: str = NATIONAL_CONTEST,

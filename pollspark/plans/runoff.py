@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollspark.operators import runoff as ro
-from pollspark.plans.tables import runoff
+from pollspark.plans.tables import runoff, written
 
 NATIONAL_CONTEST = "NAT-2027-0001"
 DEFAULT_DUEL = "Hélène Vautrin / Rémi Castagnac vs Édith Lormier"
@@ -16,8 +16,8 @@ SUMMARY_INPUT = ["scrutin", "duel_id", "duel", "candidat", "score", "nsp_pct",
 
 
 def prepare_runoff(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered runoff rows to the current typed table."""
-    return runoff(spark, root)
+    """Delivered runoff rows to the current typed table, which is written."""
+    return written(runoff(spark, root), "runoff")
 
 
 def filter_duel(spark: SparkSession, root: str, scrutin: str = NATIONAL_CONTEST,
@@ -56,4 +56,4 @@ def duel_list(spark: SparkSession, root: str) -> DataFrame:
 
 def runoff_pair_check(spark: SparkSession, root: str) -> DataFrame:
     """Runoff questions with incomplete, unreadable or inconsistent sides."""
-    return ro.runoff_pair_check(runoff(spark, root, ["scrutin", "duel_id", "score"]))
+    return written(ro.runoff_pair_check(runoff(spark, root, ["scrutin", "duel_id", "score"])), "pair-check")

@@ -6,10 +6,12 @@ through the de-duplication; ``None`` keeps every column.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollspark.session import shared_folder
 from pollspark.operators.deliveries import (distinct_measures, prepare_first_round,
                                             prepare_runoff)
 from pollspark.sources.tables import read_table
@@ -31,3 +33,10 @@ def runoff(spark: SparkSession, root: str, columns: Sequence[str] | None = None)
 def measures(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The policy-measure catalogue with exact repeats removed."""
     return distinct_measures(read_table(spark, root, "policy_measures"), columns)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back from there."""
+    path = f"{shared_folder(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

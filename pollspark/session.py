@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
@@ -35,12 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Durable intermediate tables, stream checkpoints and checkpointed frames
-    live there so that a lost executor never loses them. The setting is read
-    from the session; the library never invents a machine-local folder.
+    live there so that a lost executor never loses them. Only a session on one
+    machine may leave the setting out; it gets a new temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local["):
+        folder = tempfile.mkdtemp(prefix="pollspark-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

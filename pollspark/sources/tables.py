@@ -7,7 +7,9 @@ silently different types, and column pruning and filters reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pollspark.schemas import SOURCE_SCHEMAS
 
@@ -21,20 +23,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, *,
-                   multi_line: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, *, multi_line: bool = False,
+                   scrutin: str | None = None) -> DataFrame:
     """Read delivery files in CSV layout: header, UTF-8 (a byte-order mark is
     accepted), quotes doubled inside quoted fields, ISO dates.
 
     ``multi_line`` allows line breaks inside quoted fields; it makes each file
     a single split, so leave it off for large files without such fields.
+
+    Columns are found by their header names, in any order; all files of one
+    call must share a header. Published files lack the delivery columns, so
+    ``fichier``, ``ligne`` and ``recu_le`` then come from the file itself (its
+    name, the line where a row stands if no field spans lines, and its
+    modification time) and ``scrutin`` from the argument. Any other missing
+    column is an error.
     """
-    return (spark.read.schema(SOURCE_SCHEMAS[name])
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", multi_line).option("mode", "PERMISSIVE")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .csv(path))
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": multi_line}
+    header = spark.read.options(**options).csv(path).columns
+    as_text = StructType([StructField(c, StringType()) for c in header])
+    rows = spark.read.schema(as_text).options(**options, enforceSchema=False).csv(path)
+    given = {"fichier": F.col("_metadata.file_name"),
+             "recu_le": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    if scrutin is not None:
+        given["scrutin"] = F.lit(scrutin)
+    wanted = SOURCE_SCHEMAS[name]
+    missing = [f.name for f in wanted if f.name not in (*header, *given, "ligne")]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    rows = rows.select(*header, *[c.alias(n) for n, c in given.items() if n not in header],
+                       F.monotonically_increasing_id().alias("_order"))
+    if "ligne" in wanted.names and "ligne" not in header:
+        in_file = Window.partitionBy("fichier").orderBy("_order")
+        rows = rows.withColumn("ligne", F.row_number().over(in_file) + 1)
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in wanted])
 
 
 def read_delivery_stream(spark: SparkSession, folder: str, name: str, *,
@@ -50,6 +71,7 @@ def read_delivery_stream(spark: SparkSession, folder: str, name: str, *,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
+        # a file whose header has other names or another order stops the stream
         reader = (reader.option("header", True).option("quote", '"')
-                  .option("escape", '"'))
+                  .option("escape", '"').option("enforceSchema", False))
     return reader.format(file_format).load(folder)

@@ -44,3 +44,35 @@ def test_delivery_csv_reads_into_the_same_current_table(spark, data_dir, tmp_pat
     from_csv = read_csv_table(spark, path, "first_round_polls", multi_line=True)
     assert canonical(collect(prepare_first_round(from_csv, aliases))) == \
         canonical(collect(prepare_first_round(raw, aliases)))
+
+
+def test_published_file_is_read_by_column_name(spark, tmp_path):
+    """A made-up file as an institute publishes it, with its columns in another
+    order and without delivery columns."""
+    import pytest
+
+    from pollspark.sources.tables import read_csv_table
+
+    header = ("candidat,score,publication,terrain_start,terrain_end,institut,commanditaire,poll_id,"
+              "scenario_id,scenario,echantillon_exprimes,couverture,source_url")
+    line = "Zoé,33.0,2026-07-09,2026-07-01,2026-07-03,I,C,P,P-S1,S,683.0,complet,u"
+    path = tmp_path / "sondages.csv"
+    path.write_text(f"﻿{header}\n{line}\n{line.replace('Zoé', 'Yan')}\n", encoding="utf-8")
+    rows = read_csv_table(spark, str(path), "first_round_polls", scrutin="X").orderBy("ligne").collect()
+    assert [(r.candidat, r.score, r.echantillon_exprimes, r.scrutin, r.fichier, r.ligne) for r in rows] == [
+        ("Zoé", "33.0", "683.0", "X", "sondages.csv", 2), ("Yan", "33.0", "683.0", "X", "sondages.csv", 3)]
+    assert rows[0].terrain_end == dt.date(2026, 7, 3) and rows[0].recu_le is not None
+    path.write_text("candidat,score\nZoé,1\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="publication"):
+        read_csv_table(spark, str(path), "first_round_polls", scrutin="X")
+
+
+def test_export_query_writes_its_file(spark, data_dir):
+    from pollspark.plans.exports import export_first_round, first_round_rows
+    from pollspark.plans.tables import first_round
+
+    root = str(data_dir / "odd")
+    got = export_first_round(spark, root)
+    [file] = got.inputFiles()
+    assert open(file.replace("file://", ""), "rb").read(3) == b"\xef\xbb\xbf"
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in first_round_rows(first_round(spark, root)).collect()]
