@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return (mix_sources(docs)
             .select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken",
                     F.get("mix.positions", 0).alias("position"))
-            .orderBy(F.col("position").asc_nulls_last()))
+            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
