@@ -87,9 +87,12 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     """A model from at most ``sample`` documents of each language, chosen by a
     hash of their key. Rows without text or language are left out."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    pick = Window.partitionBy(language).orderBy(F.xxhash64(F.col(key)), key)
-    keys = [r[0] for r in usable.select(language, key).withColumn("n", F.row_number().over(pick))
-            .where(F.col("n") <= sample).select(key).distinct().collect()]
+    keyed = usable.select(F.col(language).alias("lang"), F.col(key).alias("key"), F.xxhash64(key).alias("hash"))
+    # Only hashes low enough to be chosen are ranked: about twice the sample, however many texts a language has.
+    low = F.col("hash") / 2.0 ** 64 + 0.5 <= (2 * sample + 100) / F.col("texts")
+    pick = Window.partitionBy("lang").orderBy("hash", "key")
+    keys = [r[0] for r in keyed.join(keyed.groupBy("lang").agg(F.count("*").alias("texts")), "lang").where(low)
+            .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= sample).select("key").distinct().collect()]
     features, scripts = 1 << FEATURE_BITS, len(SCRIPTS)
 
     def count(batches):
