@@ -116,14 +116,21 @@ def prefixes(frequent: np.ndarray):
 
 def with_leader(batches):
     """Of rows sorted by shingle, each set that isn't the first with its
-    shingle, beside the first."""
-    lead = None
+    shingle, beside the first. Copies of a text from several slices repeat
+    their rows; one of each stays."""
+    lead = last = None
     for batch in batches:
         columns = [batch.column(c).to_numpy() for c in ("shingle", "set", "size", "rank")]
-        if lead is not None:
-            columns = [np.concatenate([[x], c]) for x, c in zip(lead, columns)]
         if not len(columns[0]):
             continue
+        shingle, member = columns[:2]
+        again = np.zeros(len(shingle), bool)
+        again[0] = last == (shingle[0], member[0])
+        again[1:] = (shingle[1:] == shingle[:-1]) & (member[1:] == member[:-1])
+        last = shingle[-1], member[-1]
+        columns = [c[~again] for c in columns]
+        if lead is not None:
+            columns = [np.concatenate([[x], c]) for x, c in zip(lead, columns)]
         fresh = np.ones(len(columns[0]), bool)
         fresh[1:] = columns[0][1:] != columns[0][:-1]
         start = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
@@ -268,14 +275,24 @@ def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs with a shingle in common whose sets aren't in one component yet.
 
     One side leaves out the largest component of each shingle, so a group of
-    copies meets only the strangers among it."""
+    copies meets only the strangers among it. Of shingles found in the same
+    sets, as those of a shared passage are, the first in the main order is
+    enough: it allows every pair that a later one does."""
     members = shared.select("shingle", "set", "size", "rank").union(
         shared.select("shingle", "lead", "lead_size", "lead_rank").distinct())
     members = (members.join(labels, members["set"] == labels["node"], "left")
                .select("shingle", "set", "size", "rank", F.coalesce("label", "set").alias("label")))
-    largest = (members.groupBy("shingle", "label").count().groupBy("shingle")
-               .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("labels"))
-               .where("labels > 1").drop("labels"))
+    both = [F.xxhash64("set"), F.xxhash64("set", F.lit(1))]
+    largest = (members.groupBy("shingle", "label")
+               .agg(F.count("*").alias("count"), F.min("rank").alias("rank"),
+                    *[F.bit_xor(h).alias(f"sets{i}") for i, h in enumerate(both)])
+               .groupBy("shingle")
+               .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("labels"),
+                    F.sum("count").alias("n"), F.min("rank").alias("rank"),
+                    *[F.bit_xor(f"sets{i}").alias(f"sets{i}") for i in range(2)])
+               .where("labels > 1").groupBy("n", "sets0", "sets1")
+               .agg(F.min(F.struct("rank", "shingle", "largest")).alias("first"))
+               .select("first.shingle", "first.largest"))
     mixed = stored(members.join(largest, "shingle"), "still-apart")
     one = mixed.where("label != largest").drop("largest")
     other = mixed.select("shingle", F.col("set").alias("set_b"), F.col("size").alias("size_b"),
