@@ -27,6 +27,7 @@ WORDS = 5            # words of a shingle
 PERCENT = 80         # least intersection, in percent of the union
 ORDERS = (1, 2, 3)   # seeds of the further token orders
 FREQUENT = 8000      # a shingle in more than one of so many documents comes last
+MARKS = 1 << 26      # bits that mark the texts to compare
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,18 +62,19 @@ def least_overlap(size):
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """Counts of the shingles by hash range. Two sets differ in at least as
-    many shingles as their counts do."""
-    bits = min(10, max(4, (len(shingles) // 8).bit_length()))
-    return np.minimum(np.bincount((mix(shingles, 7) >> np.uint64(64 - bits)).astype(np.int64),
-                                  minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    """One bit per hash range, whether the set has an odd number of shingles
+    there. Two sets differ in at least as many shingles as bits."""
+    bits = max(6, (2 * len(shingles)).bit_length())
+    count = np.bincount((mix(shingles, 7) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.packbits((count & 1).astype(np.uint8)).tobytes()
 
 
 def may_be_similar(a: bytes, b: bytes, sizes: int) -> bool:
-    x, y = (np.frombuffer(v, np.uint8).astype(np.int32) for v in (a, b))
-    bins = min(len(x), len(y))
-    x, y = x.reshape(bins, -1).sum(1), y.reshape(bins, -1).sum(1)
-    return int(np.abs(x - y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * sizes
+    x, y = (np.frombuffer(v, np.uint8) for v in (a, b))
+    if len(x) != len(y):
+        bins = 8 * min(len(x), len(y))
+        x, y = (np.packbits(np.unpackbits(v).reshape(bins, -1).sum(1).astype(np.uint8) & 1) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * sizes
 
 
 def describe(batches):
@@ -189,6 +191,21 @@ def compare(batches):
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(keep)
 
 
+def only_marked(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``keyed`` without most of the texts that aren't wanted, so that a join
+    needn't move them. The marks are one bit per hash, at most 8 MB however
+    many texts are wanted; a full map lets all texts through."""
+    place = lambda key: F.pmod(key, F.lit(MARKS)) + 1
+    marks = (wanted.select(place(F.xxhash64("k", "id")).alias("at"))
+             .groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")))
+    return (keyed.withColumn("at", place(F.xxhash64("text_key", "doc_id")))
+            .join(F.broadcast(marks), (F.bitmap_bucket_number("at") == F.col("bucket")) & F.expr(
+                "conv(hex(substring(bits, cast(bitmap_bit_position(at) div 8 + 1 as int), 1)), 16, 10)"
+                " & shiftleft(1, cast(bitmap_bit_position(at) % 8 as int)) != 0"))
+            .drop("at", "bucket", "bits"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, text_key, first) for every row of
     ``docs``; ``text_key`` is a hash of the text, and ``first`` marks the
@@ -236,7 +253,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         wanted = (likely.select(F.col("a").alias("set"), "doc_a.*")
                   .union(likely.select("b", "doc_b.*")).distinct()
                   .withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "k"))
-        texts = keyed.join(wanted, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("id")))
+        texts = (only_marked(keyed, wanted)
+                 .join(wanted, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("id"))))
         whole = stored(texts.select("set", "text").mapInArrow(full_sets, "set long, shingles binary")
                        .dropDuplicates(["set"]), "full-sets")
         side = lambda x: whole.select(F.col("set").alias(x), F.col("shingles").alias(f"shingles_{x}"))
