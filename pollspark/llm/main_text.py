@@ -42,6 +42,8 @@ FURNITURE = set("ad ads advert adverts advertisement advertising banner breadcru
                 "cookie cookies consent disqus footer header login masthead menu modal navbar navigation nav "
                 "newsletter notice notices popup promo promoted promotion related respond search share sharing "
                 "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+OUTGROWING = set("comment comments disqus respond".split())      # often longer than the main text
+MAIN = ("article", "main")
 
 
 @dataclass
@@ -108,23 +110,52 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def is_furniture(path: tuple) -> bool:
-    """Whether a block stands in page furniture. A header within an article or
-    main element is the article's own."""
-    main = max((i for i, (_, f) in enumerate(path) if f[0] in ("article", "main")), default=-1)
-    for i, (_, names) in enumerate(path):
-        if names[0] in FURNITURE_TAGS and not (names[0] == "header" and 0 <= main < i):
-            return True
-        if names[0] not in ("html", "body", "article", "main") and any(n[1:] in FURNITURE for n in names[1:]):
-            return True
-    return False
+def find_furniture(found: list[Block]) -> tuple[set[int], set[int]]:
+    """Numbers of the elements that are page furniture, and of wrappers: those
+    that look like it but hold the main text, as <div class="has-sidebar"> or
+    <form> around a whole page.
 
-
-def word_score(weights: Weights, block: Block) -> float:
-    """Against the region in furniture; else by the elements' learned odds."""
-    if is_furniture(block.path):
+    Judged by the words in article and main elements, or else by all, without
+    menus, comments and the like, which may outgrow the main text. While less
+    than a quarter of these words stand outside furniture, the outermost
+    element that holds most of them is a wrapper.
+    """
+    furniture, outgrowing, within = set(), set(), {None: False}     # within: whether in an article or main element
+    for block in found:
+        path = block.path
+        new = next((i for i in range(len(path), 0, -1) if path[i - 1][0] in within), 0)
+        outer = path[new - 1][0] if new else None
+        for number, (tag, *names) in path[new:]:
+            by_tag = tag in FURNITURE_TAGS and not (tag == "header" and within[outer])
+            called = {n[1:] for n in names} & FURNITURE if tag not in ("html", "body", *MAIN) else set()
+            if by_tag or called:
+                furniture.add(number)
+            if by_tag and tag != "form" or called & OUTGROWING:
+                outgrowing.add(number)
+            within[number] = within[outer] or tag in MAIN
+            outer = number
+    sized = [(b.text.count(" ") + 1, [n for n, _ in b.path], b.path != () and within[b.path[-1][0]]) for b in found]
+    free = [x for x in sized if outgrowing.isdisjoint(x[1])]
+    asked = [x for x in free if x[2]] or max(free, [x for x in sized if x[2]], key=lambda some: sum(x[0] for x in some))
+    total, wrappers = sum(x[0] for x in asked), set()
+    while True:
+        held = Counter()
+        for size, path, _ in asked:
+            held[None if furniture.isdisjoint(path) else next(n for n in path if n in furniture)] += size
+        if 4 * held.pop(None, 0) >= total or 2 * max(held.values(), default=0) <= total:
+            return furniture, wrappers
+        number = max(held, key=held.get)
+        furniture.remove(number)
+        wrappers.add(number)
+
+
+def word_score(weights: Weights, block: Block, furniture: set[int], wrappers: set[int]) -> float:
+    """Against the region in furniture; else by the elements' learned odds,
+    without what only makes a wrapper look like furniture."""
+    if any(number in furniture for number, _ in block.path):
         return -1.0
-    odds = sum(weights.features.get(f, 0.0) for _, names in block.path for f in names if f != LABEL)
+    odds = sum(weights.features.get(f, 0.0) for number, names in block.path for f in names
+               if f != LABEL and not (number in wrappers and (f in FURNITURE_TAGS or f[1:] in FURNITURE)))
     return 1.0 if odds >= 0 else -1.0 / (1.0 + math.exp(odds))
 
 
@@ -144,7 +175,8 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def main_text(weights: Weights, page: str | None) -> str:
     """Text of the element that holds the best region, without furniture."""
     found = blocks(page or "")
-    scores = [word_score(weights, b) for b in found]
+    furniture, wrappers = find_furniture(found)
+    scores = [word_score(weights, b, furniture, wrappers) for b in found]
     start, end = best_region([len(b.text.split()) * s - weights.tag * b.tags * (i > 0)
                               for i, (b, s) in enumerate(zip(found, scores))])
     if start == end:                                 # short pages: whatever isn't furniture
@@ -152,12 +184,12 @@ def main_text(weights: Weights, page: str | None) -> str:
         scope = ()
     else:
         heart = max(range(start, end), key=lambda i: scores[i] * len(found[i].text))
-        marked = [e for e in found[heart].path if e[1][0] in ("article", "main")]
+        marked = [e for e in found[heart].path if e[1][0] in MAIN]
         shared = [e for e in found[start].path if e in found[heart].path and e in found[end - 1].path]
         around = [e for e in shared if e[1][0] not in INLINE and e[1][0] not in ("p", "li", "ul", "ol", "h1", "h2")]
         scope = marked[-1:] or around[-1:]
-    return " ".join(b.text for b, s in zip(found, scores)
-                    if not is_furniture(b.path) and all(e in b.path for e in scope))
+    return " ".join(b.text for b in found
+                    if not any(e[0] in furniture for e in b.path) and all(e in b.path for e in scope))
 
 
 def learn_weights(pages: DataFrame, text: str = "html", key: str = "page_id", sample: int = SAMPLE) -> Weights:

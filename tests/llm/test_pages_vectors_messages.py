@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from pollspark.llm.main_text import Weights, best_region, extract_main_text, learn_weights
+from pollspark.llm.main_text import Weights, best_region, extract_main_text, learn_weights, main_text
 from pollspark.llm.nearest import nearest_neighbours
 from pollspark.llm.quotes import link_quotes
 from pollspark.llm.subwords import Normaliser, encode_texts
@@ -56,6 +56,25 @@ def test_main_text(spark):
             r[2] for r in rows]
 
 
+def test_wrappers_that_look_like_furniture_keep_the_text(spark):
+    """Made-up pages, with and without an article element."""
+    text = TEXT.replace("Second", " ".join(["Second"] * 30))
+    page = PAGE.replace("Second", "Second " * 30)
+    article = page.replace("{open}", "<article>").replace("{close}", "</article>")
+    plain = page.replace("{open}", '<div id="content">').replace("{close}", "</div>")
+    comments = '<div class="comments"><p>' + "I disagree with this. " * 40 + "</p></div><form>"
+    teaser = '<div class="sidebar"><article><p>Read this as well</p></article></div><form>'
+    both = page.replace("{open}", '<div id="content"><article>').replace("{close}", "</article></div>")
+    learned = learn_weights(spark.createDataFrame([(1, both)], "page_id long, html string"))
+    for start, end in (("", ""), ('<div class="layout has-sidebar">', "</div>"), ('<div id="header-fixed-page">', "</div>"),
+                       ('<form id="page">', "</form>"), ('<div class="social"><div class="ads-on">', "</div></div>")):
+        for inner in (article, plain, article.replace("<form>", comments), plain.replace("<form>", comments),
+                      article.replace("<form>", teaser)):
+            wrapped = inner.replace("<body>", f"<body><a>Skip</a>{start}").replace("</body>", f"{end}</body>")
+            for weights in (learned, Weights()):
+                assert main_text(weights, wrapped) == text, (start, inner)
+
+
 def test_best_region_equals_brute_force():
     draw = random.Random(1)
     for _ in range(200):
