@@ -131,6 +131,23 @@ def test_nearest_neighbours(spark):
     assert {r.vec_id for r in few} == {0, 2}
 
 
+def test_queries_far_from_all_others_get_every_neighbour(spark):
+    """Small tables, and three vectors far from one tight cluster."""
+    draw = np.random.default_rng(5)
+    for size in (2, 6, 11):
+        rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(size, 64)))]
+        df = spark.createDataFrame(rows + [(99, [1.0, 2.0])], "vec_id long, embedding array<double>")
+        got = nearest_neighbours(df, df).collect()
+        assert sorted((r.query_id, r.vec_id) for r in got) == [(i, j) for i in range(size) for j in range(size) if i != j]
+    vectors = np.concatenate([draw.normal(size=64) + 0.01 * draw.normal(size=(3000, 64)), draw.normal(size=(3, 64))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(5, vectors[5].tolist())] * 12,
+                               "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df.where("vec_id >= 3000 or vec_id = 7")).collect()
+    for q in (7, 3000, 3001, 3002):
+        own = sorted((r.rank, r.vec_id) for r in got if r.query_id == q)
+        assert [r[0] for r in own] == list(range(1, 11))
+
+
 def test_quotes(spark):
     """An invented exchange with nested quotes."""
     rows = [(1, 0, "Where do we meet?\nAt noon?"), (1, 1, "At the station.\n\nAda wrote:\n> Where do we  MEET?"),
