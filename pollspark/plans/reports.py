@@ -4,6 +4,7 @@ loaded tables for the selection made on the page."""
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from pollspark.operators import measures as ms
 from pollspark.operators import runoff as ro
 from pollspark.operators.qualification import qualification_probability
 from pollspark.plans.exports import first_round_rows, measure_rows, runoff_rows
-from pollspark.plans.load import PollTables, build_tables, load_tables, table_summary
+from pollspark.plans.load import PollTables, load_tables, table_summary
+from pollspark.session import shared_folder
 from pollspark.sources.csv_files import write_single_csv
 
 
@@ -28,13 +30,17 @@ class Report:
     def __getitem__(self, name: str) -> DataFrame:
         return self.sections[name]
 
-    def write(self, folder: str) -> None:
-        """Write each section as Parquet and the export as one CSV file."""
+    def write(self, folder: str) -> dict[str, str]:
+        """Write each section as Parquet and the export as one CSV file;
+        returns the path of each."""
+        paths = {}
         for name, df in self.sections.items():
             if name == "export":
-                write_single_csv(df, os.path.join(folder, "export.csv"))
+                paths[name] = write_single_csv(df, os.path.join(folder, "export.csv"))
             else:
-                df.write.parquet(os.path.join(folder, name))
+                paths[name] = os.path.join(folder, name)
+                df.write.parquet(paths[name])
+        return paths
 
 
 def first_round_report(tables: PollTables, scrutin: str, scenario: str,
@@ -106,27 +112,41 @@ def programme_report(tables: PollTables, candidates: Sequence[str] | None = None
     })
 
 
-# Jobs over a table folder, returning each page's headline section.
+# Jobs over a table folder: each writes a whole page and lists its sections.
 
 NATIONAL_CONTEST = "NAT-2027-0001"
 
 
+def write_page(spark: SparkSession, page: Report, name: str) -> DataFrame:
+    """Write every section of a page to a new folder in the session's shared
+    folder; returns a row per section with its path and row count."""
+    paths = page.write(f"{shared_folder(spark)}/reports/{name}-{uuid.uuid4().hex}")
+    rows = [(section, path, (page[section] if section == "export" else spark.read.parquet(path)).count())
+            for section, path in paths.items()]
+    return spark.createDataFrame(rows, "section string, chemin string, lignes long")
+
+
 def first_round_report_job(spark: SparkSession, root: str,
-                           scenario: str = "Hypothèse Lormier au centre") -> DataFrame:
-    """Headline of the first-round page for the national contest, all
+                           scenario: str = "Hypothèse Lormier au centre",
+                           institutes: Sequence[str] | None = None) -> DataFrame:
+    """First-round page for the national contest, by default of all
     institutes."""
-    return first_round_report(build_tables(spark, root), NATIONAL_CONTEST, scenario)["headline"]
+    tables = load_tables(spark, root, shared_folder(spark), ["first_round"])
+    return write_page(spark, first_round_report(tables, NATIONAL_CONTEST, scenario, institutes), "first-round")
 
 
 def runoff_report_job(spark: SparkSession, root: str,
                       duel: str = "Hélène Vautrin / Rémi Castagnac vs Édith Lormier") -> DataFrame:
-    """Headline of the runoff page for one pairing of the national contest."""
-    return runoff_report(build_tables(spark, root), NATIONAL_CONTEST, duel)["headline"]
+    """Runoff page for one pairing of the national contest."""
+    tables = load_tables(spark, root, shared_folder(spark), ["runoff"])
+    return write_page(spark, runoff_report(tables, NATIONAL_CONTEST, duel), "runoff")
 
 
-def programme_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Comparison section of the programme page under the default filter."""
-    return programme_report(build_tables(spark, root))["comparison"]
+def programme_report_job(spark: SparkSession, root: str, candidates: Sequence[str] | None = None,
+                         categories: Sequence[str] | None = None) -> DataFrame:
+    """Programme page, by default under the default filter."""
+    tables = load_tables(spark, root, shared_folder(spark), ["measures"])
+    return write_page(spark, programme_report(tables, candidates, categories), "programme")
 
 
 def load_tables_job(spark: SparkSession, root: str) -> DataFrame:
