@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE_BYTES = (9, 10, 11, 12, 13, 32)
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
+BLOCK = 1 << 18      # text bytes hashed at once
 
 
 @dataclass
@@ -43,21 +43,15 @@ class Words:
         return np.diff(self.first)
 
 
-@lru_cache(maxsize=8)
-def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i < size."""
-    inverse = pow(base, -1, 1 << 64)
-    out = []
-    for b in (base, inverse):
-        table = np.full(size, b, dtype=np.uint64)
-        table[0] = 1
-        out.append(np.multiply.accumulate(table))
-    return out[0], out[1]
+def powers(base: int, size: int) -> np.ndarray:
+    """base**i modulo 2**64 for i < size."""
+    table = np.full(size, base, dtype=np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table)
 
 
-@lru_cache(maxsize=1)
-def byte_values() -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(WORD_BASE))
+def inverse(base: int) -> int:
+    return pow(base, -1, 1 << 64)
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -68,8 +62,22 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _room(n: int) -> int:
-    return 1 << max(16, int(n).bit_length())
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the words at these byte positions, taken block by block, so
+    that a very long text needs little more memory than its bytes."""
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(WORD_BASE))
+    out = np.empty(len(start), np.uint64)
+    first = 0
+    while first < len(start):
+        upto = max(first + 1, int(np.searchsorted(end, start[first] + BLOCK, side="right")))
+        low, high = start[first], end[upto - 1]
+        total = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(values[data[low:high]] * powers(BYTE_BASE, high - low), out=total[1:])
+        begin = start[first:upto] - low
+        out[first:upto] = mix((total[end[first:upto] - low] - total[begin])
+                              * powers(inverse(BYTE_BASE), high - low)[begin])
+        first = upto
+    return out
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
@@ -98,10 +106,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     tail[-1] = inside[-1]
     start, end = np.flatnonzero(head), np.flatnonzero(tail) + 1
     del head, tail, inside
-    up, down = powers(BYTE_BASE, _room(len(data)))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(byte_values()[data] * up[:len(data)], out=total[1:])
-    hashes = mix((total[end] - total[start]) * down[start])
+    hashes = hash_words(data, start, end)
     return Words(hashes, np.searchsorted(start, offsets), start, end, data)
 
 
@@ -111,17 +116,16 @@ def runs(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray
     n = len(words.hashes)
     if n < size:
         return np.zeros(n, np.uint64), np.zeros(n, bool)
-    up, down = powers(WORD_BASE, _room(n))
     total = np.zeros(n + 1, np.uint64)
     values = words.hashes if not seed else mix(words.hashes, seed)
-    np.cumsum(values * up[:n], out=total[1:])
+    np.cumsum(values * powers(WORD_BASE, n), out=total[1:])
     out = np.zeros(n, np.uint64)
-    out[:n - size + 1] = mix((total[size:] - total[:n - size + 1]) * down[:n - size + 1])
+    out[:n - size + 1] = mix((total[size:] - total[:n - size + 1]) * powers(inverse(WORD_BASE), n - size + 1))
     last = np.repeat(words.first[1:], words.count())
     return out, np.arange(n) + size <= last
 
 
-def pieces(batch: pa.RecordBatch, column: str, size: int = 4 << 20):
+def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 20):
     """Consecutive slices of a batch with about ``size`` text bytes each (a
     longer text comes alone), so that memory doesn't follow the batch size."""
     texts = batch.column(column).cast(pa.large_string())
