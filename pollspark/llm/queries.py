@@ -13,6 +13,7 @@ from pollspark.llm.mixing import mix_sources
 from pollspark.llm.nearest import nearest_neighbours
 from pollspark.llm.quality import quality_rules
 from pollspark.llm.repeats import remove_repeats
+from pollspark.llm.sharding import shard_rows
 from pollspark.llm.similar_sets import near_duplicates
 from pollspark.llm.subwords import encode_texts
 from pollspark.llm.url_filter import url_filter
@@ -98,3 +99,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read(spark, root, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, learn_weights(pages)).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, and its size and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shard_rows(docs).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "place.shard",
+                                   "place.slot", "place.grown_shard")
