@@ -81,19 +81,30 @@ def prepare_first_round(raw: DataFrame, aliases: DataFrame,
     if keep_raw_size:
         wanted.append("echantillon_texte")
     source = [_DERIVED_FROM.get(c, c) for c in wanted]
-    current = latest_delivery(raw, "poll_id", source)
+    return _typed(latest_delivery(raw, "poll_id", source), aliases, wanted)
+
+
+def delivered_first_round(raw: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines of all first-round deliveries, superseded ones included, each
+    once and typed as in :func:`prepare_first_round`."""
+    source = dict.fromkeys(["poll_id", *LINE, *[_DERIVED_FROM.get(c, c) for c in columns]])
+    return _typed(raw.select(*source).repartition(*LINE).distinct(), aliases, columns)
+
+
+def _typed(lines: DataFrame, aliases: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Delivered lines with numbers parsed and the wanted derived columns."""
     if "echantillon_texte" in wanted:
-        current = current.withColumn("echantillon_texte", F.col("echantillon_exprimes"))
-    if "score" in current.columns:
-        current = current.withColumn("score", parse_decimal("score"))
-    if "echantillon_exprimes" in current.columns:
-        current = current.withColumn("echantillon_exprimes", parse_decimal("echantillon_exprimes"))
+        lines = lines.withColumn("echantillon_texte", F.col("echantillon_exprimes"))
+    if "score" in lines.columns:
+        lines = lines.withColumn("score", parse_decimal("score"))
+    if "echantillon_exprimes" in lines.columns:
+        lines = lines.withColumn("echantillon_exprimes", parse_decimal("echantillon_exprimes"))
     if "poids" in wanted:
-        current = current.withColumn("poids", sample_weight("echantillon_exprimes"))
+        lines = lines.withColumn("poids", sample_weight("echantillon_exprimes"))
     if "candidat_normalise" in wanted:
-        current = add_canonical_name(current, aliases)
+        lines = add_canonical_name(lines, aliases)
     order = [c for c in FIRST_ROUND_COLUMNS if c in set(wanted) | set(LINE) | {"poll_id"}]
-    return current.select(*order, *(["echantillon_texte"] if keep_raw_size else []))
+    return lines.select(*order, *(["echantillon_texte"] if "echantillon_texte" in wanted else []))
 
 
 def prepare_runoff(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

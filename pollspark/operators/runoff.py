@@ -22,25 +22,32 @@ def filter_duel(duels: DataFrame, scrutin: str, duel: str) -> DataFrame:
             .orderBy(*ranking_order()))
 
 
-def _top_two(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The first two rows of each group in ranking order, folded into one row.
+def _top_two(rows: DataFrame, by: Sequence[str], latest_day: bool = False,
+             also: Sequence[str] = ()) -> DataFrame:
+    """The first two rows of each group in ranking order, folded into one row,
+    with the columns ``also`` of the first. With ``latest_day`` only rows on
+    the group's last fieldwork day count.
 
     The rank filter is applied per task before the shuffle, so each group
-    contributes at most two rows per task whatever its size.
+    contributes at most two rows per task whatever its size, and the rows are
+    read once.
     """
-    w = Window.partitionBy(*by).orderBy(*ranking_order())
+    order = [F.col("terrain_end").desc()] if latest_day else []
+    w = Window.partitionBy(*by).orderBy(*order, *ranking_order())
     top = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
     first = F.col("_rn") == 1
-    return (top.groupBy(*by)
-            .agg(F.max(F.when(first, F.struct("scrutin", "duel", "candidat", "score",
-                                              "nsp_pct", "echantillon_exprimes",
-                                              "terrain_end"))).alias("_first"),
-                 F.max(F.when(F.col("_rn") == 2, F.col("score"))).alias("_second_score"),
-                 F.count(F.lit(1)).alias("_rows")))
+    second = F.max(F.when(F.col("_rn") == 2, F.struct("terrain_end", "score")))
+    folded = (top.groupBy(*by)
+              .agg(F.max(F.when(first, F.struct("scrutin", "duel", "candidat", "score",
+                                                "nsp_pct", "echantillon_exprimes",
+                                                "terrain_end", *also))).alias("_first"),
+                   second.alias("_second")))
+    same_day = F.col("_second.terrain_end") == F.col("_first.terrain_end") if latest_day else F.lit(True)
+    return folded.withColumn("_second", F.when(same_day, F.col("_second")))
 
 
 def _summary_columns(top: DataFrame) -> dict:
-    margin = F.when(F.col("_rows") >= 2, F.col("_first.score") - F.col("_second_score"))
+    margin = F.col("_first.score") - F.col("_second.score")
     return {
         "winner": F.col("_first.candidat"),
         "score": F.col("_first.score"),
@@ -53,22 +60,18 @@ def _summary_columns(top: DataFrame) -> dict:
 def duel_summary(duels: DataFrame) -> DataFrame:
     """Per runoff question (``duel_id``): leader, score, lead over the other
     side, undecided share, integer base and last fieldwork date."""
-    top = _top_two(duels, ["duel_id"])
-    dates = duels.groupBy("duel_id").agg(F.max("terrain_end").alias("latest_date"))
+    latest = F.max("terrain_end").over(Window.partitionBy("duel_id"))
+    top = _top_two(duels.withColumn("_latest", latest), ["duel_id"], also=["_latest"])
     cols = _summary_columns(top)
-    return (top.join(dates, "duel_id")
-            .select(F.col("_first.scrutin").alias("scrutin"), "duel_id",
-                    F.col("_first.duel").alias("duel"),
-                    *[c.alias(n) for n, c in cols.items()], "latest_date"))
+    return top.select(F.col("_first.scrutin").alias("scrutin"), "duel_id", F.col("_first.duel").alias("duel"),
+                      *[c.alias(n) for n, c in cols.items()], F.col("_first._latest").alias("latest_date"))
 
 
 def latest_duel_summary(duels: DataFrame) -> DataFrame:
     """Per pairing of each contest, the summary of its most recent poll; waves
     ending that same day are pooled."""
     rows = duels.filter(F.col("duel").isNotNull() & F.col("terrain_end").isNotNull())
-    latest = rows.groupBy(*PAIRING).agg(F.max("terrain_end").alias("terrain_end"))
-    snapshot = rows.join(latest, [*PAIRING, "terrain_end"], "left_semi")
-    top = _top_two(snapshot, PAIRING)
+    top = _top_two(rows, PAIRING, latest_day=True)
     cols = _summary_columns(top)
     return top.select(*PAIRING, *[c.alias(n) for n, c in cols.items()],
                       F.col("_first.terrain_end").alias("latest_date"))

@@ -43,6 +43,8 @@ CHANGE_LOG = _struct(("date", DT), ("type", S), ("description", S))
 
 CANDIDATE_ALIASES = _struct(("alias", S), ("candidat_normalise", S))
 
+CONTESTS = _struct(("scrutin", S), ("niveau", S), ("region", S), ("inscrits", L))
+
 SOURCE_SCHEMAS = {
     "first_round_polls": FIRST_ROUND_RAW,
     "runoff_polls": RUNOFF_RAW,
@@ -50,6 +52,7 @@ SOURCE_SCHEMAS = {
     "macro_indicators": MACRO_INDICATORS,
     "change_log": CHANGE_LOG,
     "candidate_aliases": CANDIDATE_ALIASES,
+    "contests": CONTESTS,
 }
 
 # Typed first-round table: the delivery columns with parsed numbers, the

@@ -36,6 +36,11 @@ def test_rank_filters_run_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in plan(runoff.duel_summary(spark, root))
 
 
+@pytest.mark.parametrize("job", [runoff.duel_summary, runoff.latest_duel_summary])
+def test_duel_summaries_read_the_lines_once(spark, root, job):
+    assert len([line for line in scans(job(spark, root), "runoff_polls") if "score" in line]) == 1
+
+
 @pytest.mark.parametrize("job", [first_round.weighted_average, first_round.latest_leaders,
                                  first_round.top_candidates_trend, runoff.latest_duel_summary,
                                  programme.measure_cards, audits.poll_quality_report])
