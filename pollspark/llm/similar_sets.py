@@ -1,15 +1,16 @@
 """Exact similarity join of documents on their sets of word shingles.
 
 Prefix filtering: put the shingles of all documents in one order; two sets
-similar enough must share one among the first fifth of each. Frequent
-shingles come last in that order, so shared boilerplate brings few documents
-together. The same must hold in any other order, so the pairs found are tested
-under several more before their sets are compared in full.
+similar enough must share one among the first fifth of each. Rare shingles
+come first in that order, so shared boilerplate brings few documents together.
+The same must hold in any other order, so pairs must also share one in the
+prefixes of further orders before their texts are fetched and compared.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORDS = 5            # words of a shingle
 PERCENT = 80         # least intersection, in percent of the union
-ORDERS = (1, 2, 3)   # seeds of the further token orders
-FREQUENT = 8000      # a shingle in more than one of so many documents comes last
+ORDERS = (1, 2)      # seeds of the further token orders
+CELLS = 1 << 25      # bytes of the table that tells how frequent a shingle is
+RANGES = 256         # tasks can count so many parts of it apart
 MARKS = 1 << 26      # bits that mark the texts to compare
 
 
@@ -77,34 +79,96 @@ def may_be_similar(a: bytes, b: bytes, sizes: int) -> bool:
     return int(np.bitwise_count(x ^ y).sum()) * (100 + PERCENT) <= (100 - PERCENT) * sizes
 
 
-def describe(batches):
-    """A row per text: identity of its set, size and profile; the first row of
-    a slice also lists the shingles found in several of the slice's sets."""
+def addresses(batches):
+    """Where the shingles of all texts fall in the frequency table, cut into its
+    ranges. An address has 32 bits; the range tells the first 8, and the next 8
+    are apart from the rest, since in sorted order they compress well."""
     for batch in batches:
         for part in pieces(batch, "text"):
-            shingles, first = shingle_sets(part.column("text"))
-            size, ids = np.diff(first), set_ids(shingles, first)
-            values, counts = np.unique(shingles, return_counts=True)
-            common = [[] for _ in ids]
-            common[0] = [{"shingle": int(v), "texts": int(c)} for v, c in
-                         zip(values[counts > 1].view(np.int64), counts[counts > 1])]
+            found = np.sort((mix(shingle_sets(part.column("text"))[0], 9) >> np.uint64(32)).astype(np.uint32))
+            ends = np.searchsorted(found, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(24))
+            rows = np.flatnonzero(np.diff(ends))
             yield pa.record_batch(
-                [part.column("doc_id"), part.column("text_key"), pa.array(ids), pa.array(size),
-                 pa.array([profile(shingles[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary()),
-                 pa.array(common, pa.list_(pa.struct([("shingle", pa.int64()), ("texts", pa.int64())])))],
-                ["doc_id", "text_key", "set", "size", "profile", "common"])
+                [pa.array(rows), pa.array([(found[ends[i]:ends[i + 1]] >> 16).astype(np.uint8).tobytes() for i in rows],
+                                          pa.binary()),
+                 pa.array([found[ends[i]:ends[i + 1]].astype(np.uint16).tobytes() for i in rows], pa.binary())],
+                ["range", "high", "low"])
+
 
+def levels(batches):
+    """For each range, how often its most frequent address occurs in each cell,
+    as a power of two. Rows come sorted by range."""
+    def summary(number, counts):
+        most = counts.reshape(CELLS // RANGES, -1).max(1)
+        return pa.record_batch([pa.array([number]), pa.array(
+            [zlib.compress(np.frexp(most)[1].astype(np.uint8).tobytes(), 1)], pa.binary())], ["range", "levels"])
 
-def prefixes(frequent: np.ndarray):
+    current, counts = None, None
+    for batch in batches:
+        for number, high, low in zip(*(batch.column(c).to_pylist() for c in ("range", "high", "low"))):
+            if number != current:
+                if current is not None:
+                    yield summary(current, counts)
+                current, counts = number, np.zeros(1 << 24, np.uint16)
+            at, times = np.unique(np.frombuffer(high, np.uint8).astype(np.uint32) << 16 | np.frombuffer(low, np.uint16),
+                                  return_counts=True)
+            counts[at] = np.minimum(counts[at] + times, 65535)
+    if current is not None:
+        yield summary(current, counts)
+
+
+def frequencies(keyed: DataFrame) -> np.ndarray:
+    """The frequency table: CELLS bytes, however many texts are counted. All
+    shingles of all texts count; where several share a cell, the most frequent
+    decides. The table only settles an order, so that costs time, not links."""
+    counted = (keyed.select("text").mapInArrow(addresses, "range long, high binary, low binary")
+               .repartition("range").sortWithinPartitions("range").mapInArrow(levels, "range long, levels binary"))
+    table = np.zeros(CELLS, np.uint8)
+    for number, packed in counted.collect():
+        own = np.frombuffer(zlib.decompress(packed), np.uint8)
+        table[number * len(own):(number + 1) * len(own)] = own
+    return table
+
+
+def in_order(table: np.ndarray, shingles: np.ndarray, owner: np.ndarray, order: int = 0) -> np.ndarray:
+    """Positions of all shingles, each text's in an order of all shingles: rare
+    ones first, equally frequent ones by hash."""
+    level = table[(mix(shingles, 9) >> np.uint64(39)).astype(np.int64)]
+    return np.lexsort((mix(shingles, order * 1000) if order else shingles, level, owner))
+
+
+def describe(table):
+    """A row per text: identity of its set, size, profile, and the tokens in its
+    prefix under each further order, cut to 16 bits."""
+    def run(batches):
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                shingles, first = shingle_sets(part.column("text"))
+                size = np.diff(first)
+                owner = np.repeat(np.arange(len(size)), size)
+                keep = np.arange(len(shingles)) - first[owner] <= (size - least_overlap(size))[owner]
+                upto = np.concatenate([[0], np.cumsum(keep)])[first]
+                short = (mix(shingles, 11) >> np.uint64(48)).astype(np.uint16)
+                tokens = [short[in_order(table.value, shingles, owner, o)[keep]] for o in ORDERS]
+                yield pa.record_batch(
+                    [part.column("doc_id"), part.column("text_key"), pa.array(set_ids(shingles, first)), pa.array(size),
+                     pa.array([profile(shingles[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary()),
+                     pa.array([b"".join(t[a:b].tobytes() for t in tokens) for a, b in zip(upto[:-1], upto[1:])],
+                              pa.binary())],
+                    ["doc_id", "text_key", "set", "size", "profile", "tokens"])
+    return run
+
+
+def prefixes(table):
     """Rows (shingle, set, size, rank) for the start of each set in the main
-    order: rare shingles first, then by hash. Equal sets of a slice give one."""
+    order. Equal sets of a slice give one."""
     def run(batches):
         for batch in batches:
             for part in pieces(batch, "text"):
                 shingles, first = shingle_sets(part.column("text"))
                 size = np.diff(first)
                 owner = np.repeat(np.arange(len(size)), size)
-                order = np.lexsort((shingles, np.isin(shingles, frequent), owner))
+                order = in_order(table.value, shingles, owner)
                 rank = np.arange(len(shingles)) - first[owner]
                 ids = set_ids(shingles, first)
                 chosen = np.zeros(len(ids), bool)
@@ -150,11 +214,17 @@ def fits(size: str, other_size: str, rank: str, other_rank: str) -> Column:
     return left * (100 + PERCENT) >= (F.col(size) + F.col(other_size)) * PERCENT
 
 
+def share_tokens(a: bytes, b: bytes) -> bool:
+    """Whether two sets share a prefix token under every further order."""
+    x, y = (np.frombuffer(v, np.uint16).reshape(len(ORDERS), -1) for v in (a, b))
+    return all(np.isin(own, other).any() for own, other in zip(x, y))
+
+
 def close(batches):
     for batch in batches:
-        a, b = batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist()
+        a, b, x, y = (batch.column(c).to_pylist() for c in ("profile_a", "profile_b", "tokens_a", "tokens_b"))
         sizes = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
-        keep = pa.array([may_be_similar(*x) for x in zip(a, b, sizes)], pa.bool_())
+        keep = pa.array([may_be_similar(*p[:3]) and share_tokens(*p[3:]) for p in zip(a, b, sizes, x, y)], pa.bool_())
         yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("a", "b", "doc_a", "doc_b")],
                                          ["a", "b", "doc_a", "doc_b"]).filter(keep)
 
@@ -168,17 +238,8 @@ def full_sets(batches):
                                               pa.binary())], ["set", "shingles"])
 
 
-def prefix_in(order: int, shingles: np.ndarray) -> np.ndarray:
-    ranked = np.sort(mix(shingles, order * 1000))
-    return ranked[:len(shingles) - least_overlap(len(shingles)) + 1]
-
-
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets share a prefix token in every order and, if so,
-    enough shingles."""
-    for order in ORDERS:
-        if not np.isin(prefix_in(order, a), prefix_in(order, b)).any():
-            return False
+    """Whether two sorted sets share enough shingles."""
     both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
@@ -226,27 +287,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     source = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     keyed = source.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    scanned = stored(keyed.mapInArrow(describe, (
-        "doc_id long, text_key long, set long, size long, profile binary, "
-        "common array<struct<shingle: long, texts: long>>")), "sets")
+    table = docs.sparkSession.sparkContext.broadcast(frequencies(keyed))
+    scanned = stored(keyed.mapInArrow(describe(table), "doc_id long, text_key long, set long, size long, "
+                                                       "profile binary, tokens binary"), "sets")
+    ranked = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     sets = stored(scanned.where("size > 0").groupBy("set").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("doc"), F.min("size").alias("size"),
-        F.first("profile").alias("profile")), "distinct-sets")
-    # At most FREQUENT times the mean set size, however large the table is.
-    often = max(8, scanned.count() // FREQUENT)
-    frequent = np.array([r[0] for r in scanned.select(F.inline("common")).groupBy("shingle")
-                         .agg(F.sum("texts").alias("n")).where(F.col("n") >= often)
-                         .select("shingle").collect()], np.int64).view(np.uint64)
-
-    rows = (keyed.mapInArrow(prefixes(frequent), "shingle long, set long, size int, rank int"))
+        F.min(ranked).alias("doc"), F.min("size").alias("size"),
+        F.first("profile").alias("profile"), F.first("tokens").alias("tokens")), "distinct-sets")
+    rows = keyed.mapInArrow(prefixes(table), "shingle long, set long, size int, rank int")
     shared = stored(rows.repartition("shingle").sortWithinPartitions("shingle", "rank", "set")
                     .mapInArrow(with_leader, "shingle long, set long, size int, rank int, "
                                              "lead long, lead_size int, lead_rank int"), "shared-shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The similar ones of pairs (a, b)."""
-        side = lambda x: sets.select(F.col("set").alias(x), F.col("doc").alias(f"doc_{x}"),
-                                     F.col("size").alias(f"size_{x}"), F.col("profile").alias(f"profile_{x}"))
+        side = lambda x: sets.select(F.col("set").alias(x), F.struct("doc.doc_id", "doc.text_key").alias(f"doc_{x}"),
+                                     *[F.col(c).alias(f"{c}_{x}") for c in ("size", "profile", "tokens")])
         likely = stored(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(
             close, "a long, b long, doc_a struct<doc_id: long, text_key: long>, "
                    "doc_b struct<doc_id: long, text_key: long>"), "likely-pairs")
@@ -265,16 +321,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                    .select(F.col("lead").alias("a"), F.col("set").alias("b")))
     second = linked(still_apart(shared, components(first)))
     label = components(first.union(second))
-    named = (scanned.join(label, scanned["set"] == label["node"], "left")
-             .withColumn("_group", F.coalesce("label", "set")))
-    ranked = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
-    smallest = named.where("size > 0").groupBy("_group").agg(F.min(ranked).alias("_first"))
-    return (named.withColumn("_group", F.when(F.col("size") > 0, F.col("_group")))
-            .join(smallest, "_group", "left")
+    grouped = (sets.select("set", "doc").join(label, sets["set"] == label["node"], "left")
+               .select("set", "doc", F.coalesce("label", "set").alias("group")))
+    firsts = grouped.groupBy("group").agg(F.min("doc").alias("first"))
+    first_of = stored(grouped.join(firsts, "group").select(F.col("set").alias("_set"), "first"), "first-documents")
+    # Texts without words belong to no set; a key of their own spreads them.
+    own = F.when(F.col("size") > 0, F.col("set")).otherwise(F.xxhash64("doc_id", "text_key"))
+    named = scanned.select("doc_id", "text_key", "size", own.alias("set"))
+    alone = F.col("size") == 0
+    return (named.join(first_of, (named["set"] == first_of["_set"]) & ~alone, "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.when(F.col("_first").isNull(), F.col("doc_id")).otherwise(F.col("_first.doc_id"))
-                    .alias("component_id"), "text_key",
-                    (F.col("_first").isNull() | (F.col("_first") == ranked)).alias("first")))
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"), "text_key",
+                    (alone | (F.col("first") == ranked)).alias("first")))
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
