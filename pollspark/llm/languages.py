@@ -28,13 +28,13 @@ BARRED = -50.0           # score of a word in a language that doesn't use its sc
 
 # First UTF-8 byte of the letters of each script (from, to).
 SCRIPTS = {
-    "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA)],
+    "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCB)],
     "greek": [(0xCE, 0xCF)],
     "cyrillic": [(0xD0, 0xD4)],
     "hebrew": [(0xD6, 0xD7)],
     "arabic": [(0xD8, 0xDC)],
     "indic": [(0xE0, 0xE0)],
-    "other": [(0xDD, 0xDF), (0xE1, 0xE2), (0xF0, 0xF4)],
+    "other": [(0xD5, 0xD5), (0xDD, 0xDF), (0xE1, 0xE2), (0xEF, 0xF4)],
     "east_asian": [(0xE3, 0xED)],
 }
 
@@ -85,13 +85,15 @@ def letter_groups(texts: pa.Array):
 def learn(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
           sample: int = SAMPLE) -> Model:
     """A model from at most ``sample`` documents of each language, chosen by a
-    hash of their key. Rows without text or language are left out."""
+    hash of their key. Rows without text or language are left out; without any
+    left, the model knows no language."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     keyed = usable.select(F.col(language).alias("lang"), F.col(key).alias("key"), F.xxhash64(key).alias("hash"))
     # Only hashes low enough to be chosen are ranked: about twice the sample, however many texts a language has.
     low = F.col("hash") / 2.0 ** 64 + 0.5 <= (2 * sample + 100) / F.col("texts")
+    texts = keyed.groupBy("lang").agg(F.count("*").alias("texts"))      # a row per language
     pick = Window.partitionBy("lang").orderBy("hash", "key")
-    keys = [r[0] for r in keyed.join(keyed.groupBy("lang").agg(F.count("*").alias("texts")), "lang").where(low)
+    keys = [r[0] for r in keyed.join(F.broadcast(texts), "lang").where(low)
             .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= sample).select("key").distinct().collect()]
     features, scripts = 1 << FEATURE_BITS, len(SCRIPTS)
 
@@ -113,6 +115,8 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     counted = (usable.where(F.col(key).isin(keys)).select(F.col(text).alias("text"), F.col(language).alias("lang"))
                .mapInArrow(count, "lang string, feature long, n long")
                .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
+    if counted.empty:
+        return Model([], np.zeros((features, 0), np.float32), np.zeros((scripts, 0), bool))
     names = sorted(counted["lang"].unique())
     table = np.zeros((features + scripts + 1, len(names)))
     table[counted["feature"], np.searchsorted(names, counted["lang"])] = counted["n"]
@@ -165,7 +169,9 @@ def identify(docs: DataFrame, model: Model, text: str = "text", switch: float =
     word after the last, language).
 
     The language with most words wins, ties by name. A text that is null or
-    has no letter is ``und`` with score 0. A column named ``language`` is
+    has no letter is ``und`` with score 0, and so is every text if the model
+    learned no language. A text with a letter always gets a learned language,
+    whatever its script. A column named ``language`` is
     replaced.
     """
     columns = [c for c in docs.columns if c != "language"]
@@ -173,6 +179,10 @@ def identify(docs: DataFrame, model: Model, text: str = "text", switch: float =
     added = StructType.fromDDL("language struct<name: string, score: double, "
                                "spans: array<struct<start: int, end: int, language: string>>>").fields
 
+    if not model.names:
+        none = F.struct(F.lit("und").alias("name"), F.lit(0.0).alias("score"), F.array().alias("spans"))
+        return docs.select(*columns, none.cast(added[0].dataType).alias("language"))
+
     def run(batches):
         for batch in batches:
             for part in pieces(batch, text):
@@ -181,7 +191,9 @@ def identify(docs: DataFrame, model: Model, text: str = "text", switch: float =
                 doc = np.repeat(np.arange(len(count)), count)
                 labels = (best_paths(word_scores(model, feature, first, letters), words.first, switch)
                           if n else np.zeros(0, np.int16))
-                weight = letters < len(SCRIPTS)
+                weight = (letters < len(SCRIPTS)).astype(float)
+                lettered = np.bincount(doc, weights=weight, minlength=len(count)) > 0
+                weight[~lettered[doc]] = 1           # only letters of no listed script: all words count
                 votes = np.bincount(doc * len(names) + labels, weights=weight,
                                     minlength=len(count) * len(names)).reshape(len(count), -1)
                 total, best = votes.sum(1), votes.argmax(1)

@@ -42,6 +42,10 @@ FURNITURE = set("ad ads advert adverts advertisement advertising banner breadcru
                 "cookie cookies consent disqus footer header login masthead menu modal navbar navigation nav "
                 "newsletter notice notices popup promo promoted promotion related respond search share sharing "
                 "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that only say what kind of box a name stands for, as in "comment-list".
+BOXES = set("area article articles bar block body box button buttons container content form frame grid group icons "
+            "inner item items link links list main outer panel post posts section slot stories story text title "
+            "unit wrap wrapper zone".split())
 OUTGROWING = set("comment comments disqus respond".split())      # often longer than the main text
 MAIN = ("article", "main")
 
@@ -69,9 +73,17 @@ def features(tag: str, rest: str) -> tuple[str, ...]:
     return (tag, *(f".{n}" for n in re.findall("[a-z]+", names)))
 
 
+def whole_names(rest: str) -> tuple[str, ...]:
+    """Class, id and role names that stand for furniture as a whole, such as
+    "comment-list", but not "entry-header"."""
+    names = " ".join(m.strip("\"'") for m in NAMES.findall(rest)).lower().split()
+    words = [set(re.findall("[a-z]+", n)) for n in names]
+    return tuple(n for n, w in zip(names, words) if w & FURNITURE - {"header"} and not w - FURNITURE - BOXES)
+
+
 def blocks(page: str) -> list[Block]:
-    """The page's blocks in order. ``path`` holds (number, features) of each
-    open element; an end tag closes its element and all left open inside."""
+    """The page's blocks in order. ``path`` holds (number, features, furniture
+    names) of each open element; an end tag closes its element and all left open inside."""
     out, stack, text, tags, number, at = [], [], [], 0, 0, 0
 
     def flush():
@@ -104,7 +116,7 @@ def blocks(page: str) -> list[Block]:
                 if inner >= 0 and stack[inner][1][0] == tag:
                     del stack[inner:]
             number += 1
-            stack.append((number, features(tag, m["rest"])))
+            stack.append((number, features(tag, m["rest"]), whole_names(m["rest"])))
     text.append(page[at:])
     flush()
     return out
@@ -125,16 +137,18 @@ def find_furniture(found: list[Block]) -> tuple[set[int], set[int]]:
         path = block.path
         new = next((i for i in range(len(path), 0, -1) if path[i - 1][0] in within), 0)
         outer = path[new - 1][0] if new else None
-        for number, (tag, *names) in path[new:]:
+        for number, (tag, *names), whole in path[new:]:
             by_tag = tag in FURNITURE_TAGS and not (tag == "header" and within[outer])
             called = {n[1:] for n in names} & FURNITURE if tag not in ("html", "body", *MAIN) else set()
+            if within[outer] and not whole:          # in an article only whole names count
+                called = set()
             if by_tag or called:
                 furniture.add(number)
             if by_tag and tag != "form" or called & OUTGROWING:
                 outgrowing.add(number)
             within[number] = within[outer] or tag in MAIN
             outer = number
-    sized = [(b.text.count(" ") + 1, [n for n, _ in b.path], b.path != () and within[b.path[-1][0]]) for b in found]
+    sized = [(b.text.count(" ") + 1, [n for n, *_ in b.path], b.path != () and within[b.path[-1][0]]) for b in found]
     free = [x for x in sized if outgrowing.isdisjoint(x[1])]
     asked = [x for x in free if x[2]] or max(free, [x for x in sized if x[2]], key=lambda some: sum(x[0] for x in some))
     total, wrappers = sum(x[0] for x in asked), set()
@@ -152,9 +166,9 @@ def find_furniture(found: list[Block]) -> tuple[set[int], set[int]]:
 def word_score(weights: Weights, block: Block, furniture: set[int], wrappers: set[int]) -> float:
     """Against the region in furniture; else by the elements' learned odds,
     without what only makes a wrapper look like furniture."""
-    if any(number in furniture for number, _ in block.path):
+    if any(number in furniture for number, *_ in block.path):
         return -1.0
-    odds = sum(weights.features.get(f, 0.0) for number, names in block.path for f in names
+    odds = sum(weights.features.get(f, 0.0) for number, names, _ in block.path for f in names
                if f != LABEL and not (number in wrappers and (f in FURNITURE_TAGS or f[1:] in FURNITURE)))
     return 1.0 if odds >= 0 else -1.0 / (1.0 + math.exp(odds))
 
@@ -173,7 +187,8 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(weights: Weights, page: str | None) -> str:
-    """Text of the element that holds the best region, without furniture."""
+    """Text of the articles that hold the best region, or else of the smallest
+    element around it, without furniture."""
     found = blocks(page or "")
     furniture, wrappers = find_furniture(found)
     scores = [word_score(weights, b, furniture, wrappers) for b in found]
@@ -185,11 +200,14 @@ def main_text(weights: Weights, page: str | None) -> str:
     else:
         heart = max(range(start, end), key=lambda i: scores[i] * len(found[i].text))
         marked = [e for e in found[heart].path if e[1][0] in MAIN]
+        articles = {next((e for e in reversed(found[i].path) if e[1][0] == LABEL), None)
+                    for i in range(start, end) if scores[i] > 0} - {None}
         shared = [e for e in found[start].path if e in found[heart].path and e in found[end - 1].path]
         around = [e for e in shared if e[1][0] not in INLINE and e[1][0] not in ("p", "li", "ul", "ol", "h1", "h2")]
-        scope = marked[-1:] or around[-1:]
-    return " ".join(b.text for b in found
-                    if not any(e[0] in furniture for e in b.path) and all(e in b.path for e in scope))
+        # Neighbouring articles that the region spans belong together.
+        scope = articles if len(articles) > 1 else marked[-1:] or around[-1:]
+    return " ".join(b.text for b in found if not any(e[0] in furniture for e in b.path)
+                    and (not scope or any(e in b.path for e in scope)))
 
 
 def learn_weights(pages: DataFrame, text: str = "html", key: str = "page_id", sample: int = SAMPLE) -> Weights:
@@ -200,11 +218,11 @@ def learn_weights(pages: DataFrame, text: str = "html", key: str = "page_id", sa
     chosen = [r[0] for r in marked.select(key).distinct().orderBy(F.xxhash64(F.col(key)), key).limit(sample).collect()]
     for row in marked.where(F.col(key).isin(chosen)).select(text).toLocalIterator():
         for block in blocks(row[0]):
-            kept = any(f[0] == LABEL for _, f in block.path)
+            kept = any(f[0] == LABEL for _, f, _ in block.path)
             size = len(block.text.split())
             words[kept] += size
             tags[kept] += block.tags
-            for name in {f for _, names in block.path for f in names}:
+            for name in {f for _, names, _ in block.path for f in names}:
                 (inside if kept else outside)[name] += size
     if not words[0] or not words[1]:
         return Weights()

@@ -96,26 +96,27 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     offsets = (sums.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
                .join(targets, F.col("_source").eqNullSafe(F.col("source")))
                .select(F.col("_source").alias("_s"), F.col("_range").alias("_r"), "_offset",
-                       "source_size", "target", "_class"))
+                       F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "_class"))
     within = (Window.partitionBy(*by).orderBy("_draw", "_size")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (sized.withColumn("_start", F.coalesce(F.sum("_size").over(within), F.lit(0)))
               .join(offsets, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")), "left")
               .withColumn("_start", F.col("_start") + F.col("_offset")))
-    goal = F.round("target").cast("long")
-    starts = [F.col("_start") + n * F.col("source_size") for n in range(cap)]
+    goal = F.round("_target").cast("long")
+    starts = [F.col("_start") + n * F.col("_source_size") for n in range(cap)]
     taken = sum((F.greatest(F.lit(0), F.least(F.col("_size"), goal - s)) for s in starts), F.lit(0))
     by_class = F.lit(None).cast("array<double>")
     for c, schedule in enumerate(schedules):
         copies = F.array(*[F.when((F.col("_size") > 0) & (s < goal),
-                                  position(s / F.col("target"), schedule)) for s in starts])
+                                  position(s / F.col("_target"), schedule)) for s in starts])
         by_class = F.when(F.col("_class") % len(schedules) == c, F.array_compact(copies)).otherwise(by_class)
-    mix = F.struct(F.col("_size").alias("size"), F.col("source_size").cast("long").alias("source_size"),
-                   F.col("target"), taken.cast("long").alias("taken"), by_class.alias("positions"))
+    mix = F.struct(F.col("_size").alias("size"), F.col("_source_size").cast("long").alias("source_size"),
+                   F.col("_target").alias("target"), taken.cast("long").alias("taken"), by_class.alias("positions"))
     return placed.withColumn("mix", mix).select(*[c for c in docs.columns if c != "mix"], "mix")
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """A row for each copy the run reads, range-sorted by position."""
+def training_order(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """A row for each copy the run reads, range-sorted by position; copies at
+    the same position stand in the order of their keys."""
     return (mixed.withColumn("_at", F.explode("mix.positions"))
-            .orderBy("_at").drop("_at", "mix"))
+            .orderBy("_at", key).drop("_at", "mix"))

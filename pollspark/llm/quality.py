@@ -67,6 +67,7 @@ def measures(text: Column, stop_words: Sequence[str]) -> Column:
 
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     return F.struct(
+        F.octet_length(text).alias("n_bytes"), F.length(text).alias("n_chars"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         let(words(text), of_words).alias("w"), let(lines, of_lines).alias("l"))
 
@@ -78,7 +79,8 @@ def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES,
 
     The rules become one array expression of a single projection: no shuffle,
     no user function, each text read once. A null or blank text has zero words
-    and fails the length rule. A column already named ``quality`` is replaced.
+    and fails the length rule. A text in a script that no language of
+    ``stop_words`` uses has no ``stop_ratio`` and isn't judged by it. A column already named ``quality`` is replaced.
     """
     listed = [w for line in stop_words.values() for w in line.split()]
 
@@ -89,7 +91,8 @@ def quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES,
             "repeat_ratio": ratio(w["n_repeat_words"], w["n_words"]),
             "mean_word_chars": ratio(w["word_chars"], w["n_words"]),
             "symbol_ratio": ratio(m["n_symbols"], w["n_words"]),
-            "stop_ratio": ratio(w["n_stop_words"], w["n_words"]),
+            # The listed languages are written in Latin letters, of about one byte each.
+            "stop_ratio": F.when(m["n_bytes"] < 1.5 * m["n_chars"], ratio(w["n_stop_words"], w["n_words"])),
             "dup_line_ratio": ratio(lines["n_dup_lines"], lines["n_lines"]),
         }
 

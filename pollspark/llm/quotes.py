@@ -71,10 +71,11 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", position: st
             "c", "p", "parent", F.coalesce("further", "up").alias("up"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
     here = F.col(position).cast("long")
-    return (messages.join(links, (F.col(conversation) == F.col("c")) & (here == F.col("p")), "left")
+    found = links.select(F.struct("c", "p", "parent", "up", "depth").alias("_link"))
+    return (messages.join(found, (F.col(conversation) == F.col("_link.c")) & (here == F.col("_link.p")), "left")
             .withColumn("reply", F.struct(
-                own_text(F.col(text)).alias("text"), F.col("parent").alias("parent"),
-                F.coalesce("up", here).alias("root"), F.coalesce("depth", F.lit(0)).alias("depth")))
+                own_text(F.col(text)).alias("text"), F.col("_link.parent").alias("parent"),
+                F.coalesce("_link.up", here).alias("root"), F.coalesce("_link.depth", F.lit(0)).alias("depth")))
             .select(*[c for c in messages.columns if c != "reply"], "reply"))
 
 

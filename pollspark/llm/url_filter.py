@@ -53,7 +53,7 @@ PATTERN_RULES = tuple(PatternRule(p) for p in (
 
 
 def site_regex(rule: SiteRule) -> str:
-    return rf"^([^/?#]*\.)?{re.escape(rule.host)}{re.escape(rule.path)}"
+    return rf"^([^/?#]*\.)?{re.escape(rule.host)}(?=/|$){re.escape(rule.path)}"
 
 
 def pattern_regex(rule: PatternRule) -> str:
@@ -93,7 +93,7 @@ def url_filter(pages: DataFrame, sites: Sequence[SiteRule] = SITE_RULES,
     column already named ``url_check`` is replaced.
     """
     spark = pages.sparkSession
-    rows = [(r.name, r.verdict, True, len(r.name), site_regex(r), whole_tokens(f"/{r.name}."))
+    rows = [(r.name, r.verdict, True, len(r.name), site_regex(r), whole_tokens(f"/{r.host}/") + whole_tokens(r.path))
             for r in sites]
     rows += [(r.pattern, "block", False, len(r.pattern), pattern_regex(r), whole_tokens(r.pattern))
              for r in patterns]
