@@ -28,7 +28,7 @@ WORDS = 5            # words of a shingle
 PERCENT = 80         # least intersection, in percent of the union
 ORDERS = (1, 2)      # seeds of the further token orders
 CELLS = 1 << 25      # bytes of the table that tells how frequent a shingle is
-RANGES = 256         # tasks can count so many parts of it apart
+RANGES = 4096        # tasks can count so many parts of it apart
 MARKS = 1 << 26      # bits that mark the texts to compare
 
 
@@ -81,18 +81,26 @@ def may_be_similar(a: bytes, b: bytes, sizes: int) -> bool:
 
 def addresses(batches):
     """Where the shingles of all texts fall in the frequency table, cut into its
-    ranges. An address has 32 bits; the range tells the first 8, and the next 8
+    ranges. An address has 32 bits; the range tells the first 12, and the next 4
     are apart from the rest, since in sorted order they compress well."""
+    def rows(held):
+        found = np.sort(np.concatenate(held))
+        ends = np.searchsorted(found, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(20))
+        ranges = np.flatnonzero(np.diff(ends))
+        high, low = (found >> 16 & 15).astype(np.uint8), found.astype(np.uint16)
+        cut = lambda x: pa.array([x[ends[i]:ends[i + 1]].tobytes() for i in ranges], pa.binary())
+        return pa.record_batch([pa.array(ranges), cut(high), cut(low)], ["range", "high", "low"])
+
+    held, size = [], 0
     for batch in batches:
         for part in pieces(batch, "text"):
-            found = np.sort((mix(shingle_sets(part.column("text"))[0], 9) >> np.uint64(32)).astype(np.uint32))
-            ends = np.searchsorted(found, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(24))
-            rows = np.flatnonzero(np.diff(ends))
-            yield pa.record_batch(
-                [pa.array(rows), pa.array([(found[ends[i]:ends[i + 1]] >> 16).astype(np.uint8).tobytes() for i in rows],
-                                          pa.binary()),
-                 pa.array([found[ends[i]:ends[i + 1]].astype(np.uint16).tobytes() for i in rows], pa.binary())],
-                ["range", "high", "low"])
+            held.append((mix(shingle_sets(part.column("text"))[0], 9) >> np.uint64(32)).astype(np.uint32))
+            size += len(held[-1])
+            if size >= 1 << 22:
+                yield rows(held)
+                held, size = [], 0
+    if size:
+        yield rows(held)
 
 
 def levels(batches):
@@ -109,7 +117,7 @@ def levels(batches):
             if number != current:
                 if current is not None:
                     yield summary(current, counts)
-                current, counts = number, np.zeros(1 << 24, np.uint16)
+                current, counts = number, np.zeros(1 << 20, np.uint16)
             at, times = np.unique(np.frombuffer(high, np.uint8).astype(np.uint32) << 16 | np.frombuffer(low, np.uint16),
                                   return_counts=True)
             counts[at] = np.minimum(counts[at] + times, 65535)
