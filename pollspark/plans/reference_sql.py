@@ -19,13 +19,15 @@ BUILDING_BLOCKS = {
     "current_runoff": "prepare_runoff",
     "distinct_measures": "distinct_measures",
     "delivered_first_round": "delivered_first_round",
+    "mended_deliveries": "repair_first_round",
+    "mended_first_round": "mended_first_round",
     "scenario_coverage": "coverage_summary",
     "scenario_leaders": "latest_leaders",
     "latest_duels": "latest_duel_summary",
 }
 
 # Building blocks that no job returns.
-BLOCKS_ONLY = ("distinct_measures", "delivered_first_round")
+BLOCKS_ONLY = ("distinct_measures", "delivered_first_round", "mended_first_round")
 
 
 def _read(name: str) -> str:

@@ -5,12 +5,12 @@ import math
 
 import duckdb
 
-from pollspark.plans import audits, exports, first_round, history, pages, programme, runoff
+from pollspark.plans import audits, exports, first_round, history, pages, programme, repair, runoff
 
 SOURCE_TABLES = ["first_round_polls", "runoff_polls", "policy_measures",
                  "macro_indicators", "change_log", "candidate_aliases", "contests"]
 
-PLAN_MODULES = (first_round, runoff, programme, audits, exports, history, pages)
+PLAN_MODULES = (first_round, runoff, programme, audits, exports, history, pages, repair)
 
 
 def job(name):
