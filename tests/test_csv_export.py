@@ -68,11 +68,17 @@ def test_published_file_is_read_by_column_name(spark, tmp_path):
 
 
 def test_export_query_writes_its_file(spark, data_dir):
+    from pathlib import Path
+
     from pollspark.plans.exports import export_first_round, first_round_rows
     from pollspark.plans.tables import first_round
+    from pollspark.session import shared_folder
 
-    root = str(data_dir / "odd")
+    root, exports = str(data_dir / "odd"), Path(shared_folder(spark).removeprefix("file://")) / "exports"
+    before = set(exports.glob("first-round-*.csv"))
     got = export_first_round(spark, root)
-    [file] = got.inputFiles()
-    assert open(file.replace("file://", ""), "rb").read(3) == b"\xef\xbb\xbf"
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in first_round_rows(first_round(spark, root)).collect()]
+    [file] = set(exports.glob("first-round-*.csv")) - before
+    assert file.read_bytes()[:3] == b"\xef\xbb\xbf"
+    expected = [tuple(r) for r in first_round_rows(first_round(spark, root)).collect()]
+    assert [tuple(r) for r in got.collect()] == expected
+    assert [tuple(r) for r in read_exported_csv(spark, str(file), got.schema).collect()] == expected
