@@ -53,3 +53,15 @@ def test_backtest_uses_earlier_days_only(spark):
                                  "score double, poids double")
     got = uncertainty_backtest(view).first()
     assert (got.ecart_type, got.comparaisons) == (pytest.approx(((9 + 9 + 25) / 3) ** 0.5), 3)
+
+
+def test_wide_matrices_hold_the_cells_of_the_long_ones(spark, data_dir):
+    from pollspark.plans import first_round, repair, runoff
+
+    root = str(data_dir / "sf0.001")
+    for wide, long, row, column in [(repair.scenario_matrix_wide, first_round.scenario_matrix, "candidat", "scenario"),
+                                    (repair.duel_matrix_wide, runoff.duel_matrix, "duel", "candidat")]:
+        cells = {(r[row], r[column]): r.score for r in long(spark, root).where("scrutin = 'NAT-2027-0001'").collect()}
+        got = {(r[row], name): value for r in wide(spark, root).collect() for name, value in r.asDict().items()
+               if name not in ("scrutin", "duel" if row == "duel" else "candidat") and value is not None}
+        assert got == pytest.approx(cells) and got
