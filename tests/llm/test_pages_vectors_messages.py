@@ -5,12 +5,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from pollspark.llm.main_text import Weights, best_region, extract_main_text, learn_weights, main_text
-from pollspark.llm.nearest import nearest_neighbours
+from pollspark.llm.nearest import SHARE, nearest_neighbours, placed, probed
 from pollspark.llm.quotes import link_quotes
 from pollspark.llm.subwords import Normaliser, encode_texts
 from pollspark.llm.url_filter import url_filter
@@ -127,10 +128,43 @@ def test_nearest_neighbours(spark):
         hits += len({v for _, v, _ in own} & set(np.argsort(distance, kind="stable")[:10].tolist()))
     assert hits >= 0.9 * 10 * len(asked)
     assert nearest_neighbours(df.where("false"), df.where("vec_id = 1")).count() == 0
-    few = nearest_neighbours(df.where("vec_id < 3"), df.where("vec_id = 1"), probes=48).collect()
+    few = nearest_neighbours(df.where("vec_id < 3"), df.where("vec_id = 1")).collect()
     assert {r.vec_id for r in few} == {0, 2}
 
 
+def test_a_query_meets_a_smaller_share_of_a_larger_table():
+    """Uniform directions, where neighbours are hardest to find."""
+    shares = []
+    for size in (2_000, 60_000):
+        vectors = np.random.default_rng(size).normal(size=(size, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        arrow = lambda rows: pa.record_batch(
+            [pa.array(rows), pa.array(list(vectors[rows])), pa.array([size] * len(rows)), pa.array([1] * len(rows))],
+            ["vec_id", "vector", "known", "blocks"])
+        places = np.array([b.column("place").to_numpy() for b in placed(8)([arrow(np.arange(size))])])
+        met = np.zeros((20, size), bool)
+        for batch in probed(8, SHARE)([arrow(np.arange(20))]):
+            for table, query, wanted in zip(*(batch.column(c).to_pylist() for c in ("table", "vec_id", "places"))):
+                met[query] |= np.isin(places[table], wanted)
+        nearest = np.argsort(-(vectors[:20] @ vectors.T), 1)[:, 1:11]
+        assert np.take_along_axis(met, nearest, 1).mean() >= 0.9
+        shares.append(met.mean())
+    assert shares[1] < 0.5 * shares[0]
+
+
+def test_groups_are_split_by_rows_and_queries(spark, monkeypatch):
+    from pollspark.llm import nearest
+
+    vectors = np.random.default_rng(8).normal(size=(300, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest, "GROUP_VALUES", 400)
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest_neighbours(df, df, k=3, share=1.0).collect()}
+    distance = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
+    np.fill_diagonal(distance, np.inf)
+    assert got == {(q, rank + 1): v for q, row in enumerate(np.argsort(distance, 1)[:, :3].tolist())
+                   for rank, v in enumerate(row)}
+
+
 def test_queries_far_from_all_others_get_every_neighbour(spark):
     """Small tables, and three vectors far from one tight cluster."""
     draw = np.random.default_rng(5)
