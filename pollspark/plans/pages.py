@@ -16,9 +16,14 @@ from pollspark.operators import context as cx
 from pollspark.operators import first_round as fr
 from pollspark.operators import measures as ms
 from pollspark.operators import runoff as ro
+from pollspark.operators.deliveries import prepare_first_round, prepare_runoff
 from pollspark.operators.qualification import qualification_probability
+from pollspark.plans.first_round import SNAPSHOT_INPUT
 from pollspark.plans.load import PollTables, load_tables
+from pollspark.plans.runoff import SUMMARY_INPUT
+from pollspark.plans.tables import written
 from pollspark.session import shared_folder
+from pollspark.sources.tables import read_table
 
 FIRST_ROUND_PAGE, RUNOFF_PAGE = "Premier tour", "Second tour"
 
@@ -50,12 +55,10 @@ def headline_tiles(polls: DataFrame, duels: DataFrame) -> DataFrame:
     return counts.unionByName(leaders).unionByName(duel)
 
 
-def page_sections(tables: PollTables) -> dict[str, DataFrame]:
-    """Every section below the headlines, for all contests at once."""
-    polls, duels = tables.first_round, tables.runoff
+def poll_sections(polls: DataFrame, duels: DataFrame) -> dict[str, DataFrame]:
+    """The sections of both poll pages below the headlines, for all contests at once."""
     view = fr.poll_view(polls)
     averages = fr.weighted_average(view)
-    chosen = ms.default_filter(tables.measures)
     return {
         "first_round/averages": averages,
         "first_round/qualification": qualification_probability(averages),
@@ -69,6 +72,14 @@ def page_sections(tables: PollTables) -> dict[str, DataFrame]:
         "runoff/comparison": ro.duel_matrix(duels),
         "runoff/winners": ro.duel_winners(duels),
         "runoff/data": duels,
+    }
+
+
+def page_sections(tables: PollTables) -> dict[str, DataFrame]:
+    """Every section below the headlines, for all contests at once."""
+    chosen = ms.default_filter(tables.measures)
+    return {
+        **poll_sections(tables.first_round, tables.runoff),
         "programme/comparison": chosen.select(*ms.COMPARISON_COLUMNS),
         "programme/cards": ms.measure_cards(tables.measures),
         "programme/costs": ms.cost_midpoints(chosen),
@@ -98,3 +109,53 @@ def publish_pages(spark: SparkSession, root: str) -> DataFrame:
     tiles = headline_tiles(tables.first_round, tables.runoff)
     tiles.write.parquet(f"{folder}/headlines")
     return spark.read.schema(tiles.schema).parquet(f"{folder}/headlines")
+
+
+def waves_of_touched_contests(lines: DataFrame, wave: str, touched: DataFrame) -> DataFrame:
+    """All delivered lines of every wave that has lines in a touched contest,
+    wherever its other deliveries put it."""
+    waves = lines.select(wave, "scrutin").join(touched, "scrutin", "left_semi").select(wave).distinct()
+    return lines.join(waves, wave, "left_semi")
+
+
+def changed_tiles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Headline tiles that were added, withdrawn or read otherwise than before."""
+    tile = ["scrutin", "page", "choix", "tuile"]
+    old, new = (tiles.select(*tile, F.struct("valeur", "detail").alias(side))
+                for tiles, side in ((before, "avant"), (after, "apres")))
+    nature = (F.when(F.col("avant").isNull(), "ajouté").when(F.col("apres").isNull(), "retiré")
+              .when(~F.col("avant").eqNullSafe(F.col("apres")), "modifié"))
+    return (old.join(new, tile, "full").withColumn("nature", nature).where("nature is not null")
+            .select(*tile, "nature", F.col("avant.valeur").alias("valeur_avant"), F.col("avant.detail").alias("detail_avant"),
+                    F.col("apres.valeur").alias("valeur_apres"), F.col("apres.detail").alias("detail_apres")))
+
+
+def publish_changes(spark: SparkSession, root: str, since: str = "2027-03-01 00:00:00") -> DataFrame:
+    """Write the poll pages of the contests that deliveries received from
+    ``since`` on touch, and return the headline tiles that they changed.
+
+    The pages go to a new folder in the session's shared folder, which holds these
+    contests only; the pages of all others stay as and where they are. Only the
+    waves of the touched contests are prepared. A delivery that moves a wave to
+    another contest touches both.
+    """
+    new = F.col("recu_le") >= F.lit(since).cast("timestamp_ntz")
+    aliases = read_table(spark, root, "candidate_aliases")
+    kinds = [("first_round_polls", "poll_id"), ("runoff_polls", "duel_id")]
+    delivered = [(read_table(spark, root, table), wave) for table, wave in kinds]
+    moved = [lines.join(lines.where(new).select(wave).distinct(), wave, "left_semi").select("scrutin")
+             for lines, wave in delivered]
+    touched = written(moved[0].union(moved[1]).distinct(), "touched-contests")
+    polls, duels = (waves_of_touched_contests(lines, wave, touched) for lines, wave in delivered)
+    here = lambda current: current.join(touched, "scrutin", "left_semi")
+    now = [written(here(prepare_first_round(polls, aliases)), "touched-first-round"),
+           written(here(prepare_runoff(duels)), "touched-runoff")]
+    past = [here(prepare_first_round(polls.where(~new), aliases, SNAPSHOT_INPUT)),
+            here(prepare_runoff(duels.where(~new), SUMMARY_INPUT))]
+
+    folder = f"{shared_folder(spark)}/pages-{uuid.uuid4().hex}"
+    for name, rows in poll_sections(*now).items():
+        write_section(rows, f"{folder}/{name}")
+    tiles = headline_tiles(*now)
+    tiles.write.parquet(f"{folder}/headlines")
+    return changed_tiles(headline_tiles(*past), spark.read.schema(tiles.schema).parquet(f"{folder}/headlines"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollspark.operators import first_round as fr
-from pollspark.operators import repair
+from pollspark.operators import outlook, repair
 from pollspark.operators import runoff as ro
 from pollspark.operators.deliveries import prepare_first_round
-from pollspark.plans.first_round import NATIONAL_CONTEST, TREND_INPUT
+from pollspark.plans.first_round import AVERAGE_INPUT, NATIONAL_CONTEST, TREND_INPUT
 from pollspark.plans.tables import first_round, runoff, written
 from pollspark.sources.tables import read_table
 
@@ -36,6 +36,15 @@ def uncertainty_backtest(spark: SparkSession, root: str) -> DataFrame:
     return repair.uncertainty_backtest(fr.poll_view(polls))
 
 
+def runoff_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each runoff pairing is, and what its latest poll measured."""
+    aliases = read_table(spark, root, "candidate_aliases")
+    averages = written(fr.weighted_average(fr.poll_view(prepare_first_round(repaired(spark, root), aliases, AVERAGE_INPUT))),
+                       "mended-averages")
+    duels = runoff(spark, root, ["scrutin", "duel_id", "candidat", "score", "terrain_end"])
+    return outlook.runoff_outlook(averages, duels, aliases)
+
+
 def scenario_matrix_wide(spark: SparkSession, root: str, scrutin: str = NATIONAL_CONTEST) -> DataFrame:
     """A contest's candidates against its scenarios, one column per scenario."""
     matrix = fr.scenario_matrix(first_round(spark, root, ["scrutin", "scenario", "institut", "candidat_normalise", "score"])
