@@ -44,6 +44,12 @@ def read_log(spark: SparkSession, log: str, up_to: int | None = None) -> DataFra
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
+def write_buckets(rows: DataFrame, bucket: str, folder: str) -> None:
+    """Write ``rows`` split by the column ``bucket``: few files each, yet a
+    large bucket is still written by many tasks."""
+    rows.hint("rebalance", F.col(bucket)).write.mode("overwrite").partitionBy(bucket).parquet(folder)
+
+
 def merge_log(spark: SparkSession, log: str, up_to: int, keep: Callable[[DataFrame], DataFrame],
               bucket: str | None = None) -> None:
     """Write ``keep`` of the rows logged up to batch ``up_to`` as one folder,
@@ -56,7 +62,5 @@ def merge_log(spark: SparkSession, log: str, up_to: int, keep: Callable[[DataFra
     kept = keep(rows)
     if bucket is None:
         kept.write.mode("overwrite").parquet(f"{log}-merged/upto={up_to}")
-        return
-    # few files per bucket, yet a large bucket is still written by many tasks
-    (kept.hint("rebalance", F.col(bucket)).write.mode("overwrite").partitionBy(bucket)
-     .parquet(f"{log}-merged/upto={up_to}"))
+    else:
+        write_buckets(kept, bucket, f"{log}-merged/upto={up_to}")
