@@ -3,8 +3,8 @@
 Micro-batch ``n`` writes its rows to ``<log>/batch=<n>`` in overwrite mode, so
 a replayed batch leaves the same rows. A merge writes what still counts of
 all batches up to ``n`` to ``<log>-merged/upto=<n>``; readers then start from
-there and open only the later folders. Nothing is deleted: let the store's
-own expiry remove folders that a merge has replaced.
+there and open only the later folders. Nothing is deleted; folders of batches
+up to ``n`` are no longer needed once that merge is complete.
 """
 
 from __future__ import annotations
