@@ -110,3 +110,16 @@ def test_wide_matrices_have_the_requested_columns(spark):
     duels = spark.createDataFrame([("C", "a vs b", "a", 54.0), ("C", "a vs b", "b", 46.0)],
                                   "scrutin string, duel string, candidat string, score double")
     assert ro.duel_matrix_wide(duels, ["a", "b"]).collect()[0][2:] == (54.0, 46.0)
+
+
+def test_names_that_differ_by_case_keep_their_own_columns(spark, tmp_path):
+    from pollspark.operators.first_round import scenario_matrix_wide
+    names = ["ADA", "Ada", "Ada (2)", "ada", "duel"]
+    duels = spark.createDataFrame([("C", "D", name, float(i)) for i, name in enumerate(names)],
+                                  "scrutin string, duel string, candidat string, score double")
+    ro.duel_matrix_wide(duels, names).write.parquet(str(tmp_path / "duels"))
+    wide = spark.read.parquet(str(tmp_path / "duels"))
+    assert wide.columns == ["scrutin", "duel", "ADA", "Ada (3)", "Ada (2)", "ada (4)", "duel (2)"]
+    assert wide.collect()[0][2:] == (0.0, 1.0, 2.0, 3.0, 4.0)
+    lineups = duels.select("scrutin", "candidat", "score", duels.candidat.alias("scenario"))
+    scenario_matrix_wide(lineups, names).write.parquet(str(tmp_path / "scenarios"))
