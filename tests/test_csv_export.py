@@ -82,3 +82,17 @@ def test_export_query_writes_its_file(spark, data_dir):
     expected = [tuple(r) for r in first_round_rows(first_round(spark, root)).collect()]
     assert [tuple(r) for r in got.collect()] == expected
     assert [tuple(r) for r in read_exported_csv(spark, str(file), got.schema).collect()] == expected
+
+
+def test_parts_take_less_room_than_the_file(spark, tmp_path, monkeypatch):
+    df = spark.range(20_000).selectExpr("id", "repeat('https://a.example/', 20) AS url")
+    writer, sizes = type(df.write), []
+    write = writer.csv
+
+    def measured(self, path, *args, **options):
+        write(self, path, *args, **options)
+        sizes.append(sum(f.stat().st_size for f in (tmp_path / path).iterdir()))
+
+    monkeypatch.setattr(writer, "csv", measured)
+    path = write_single_csv(df, str(tmp_path / "export.csv"))
+    assert sizes[0] * 10 < (tmp_path / path).stat().st_size
