@@ -24,8 +24,8 @@ from pollspark.llm.storage import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLES = 8
-SHARE = 1 / 16            # of a table's cells that a query looks into, up to SMALL rows
-SMALL = 2_000
+SHARE = 1 / 16            # of a table's cells that a query looks into among SHARE_ROWS rows
+SHARE_ROWS = 2_000
 CELLS = 1 << 14           # cells of a table, about
 PLACES = 1 << 30          # cells are numbered by their place on this scale
 GROUP_VALUES = 2_000_000  # vector components that one group compares, about
@@ -92,7 +92,7 @@ def probed(tables: int, share: float, chunk: int = 256):
         for batch in batches:
             for every, vectors in units(batch):
                 known, blocks = (batch.column(c)[int(every[0])].as_py() for c in ("known", "blocks"))
-                part = share * min(1.0, (SMALL / known) ** (1 / 3))
+                part = share * (SHARE_ROWS / known) ** (1 / 3)
                 for start in range(0, len(every), chunk):
                     rows = every[start:start + chunk]
                     for table in range(tables):

@@ -194,3 +194,18 @@ def test_quotes(spark):
     assert [found[r] for r in rows[:7]] == [
         ("Where do we meet?\nAt noon?", None, 0, 0), ("At the station.", 0, 0, 1), ("Fine.", 1, 0, 2),
         ("Yes.", 0, 0, 1), (None, None, 4, 0), ("", None, 5, 0), ("", None, 0, 0)]
+
+
+def test_share_of_cells_follows_one_law_at_every_size():
+    import numpy as np
+    import pyarrow as pa
+
+    from pollspark.llm.nearest import SHARE, probed
+
+    def cells(known):
+        vectors = pa.array(np.random.default_rng(1).normal(size=(1, 16)).tolist())
+        asked = pa.record_batch([pa.array([1]), vectors, pa.array([known]), pa.array([1])],
+                                ["vec_id", "vector", "known", "blocks"])
+        return sum(len(p) for batch in probed(1, SHARE)([asked]) for p in batch.column("places"))
+
+    assert cells(250) == 2 * cells(2_000) == 4 * cells(16_000)
