@@ -126,3 +126,20 @@ def test_house_effects_against_hand_computation(spark):
     assert got["I1"].ecart == pytest.approx(30 - overall)
     assert got["I2"].ecart == pytest.approx(20 - overall)
     assert got["I2"].points == 1 and got["I1"].score_ensemble == pytest.approx(overall)
+
+
+def test_lines_of_a_delivery_stay_together(spark):
+    """Side by side, lines that share a long URL take little space."""
+    from pyspark.sql import functions as F
+
+    from pollspark.operators.deliveries import latest_delivery
+    lines = spark.range(400).selectExpr(
+        "concat('P', id div 40) AS poll_id", "'f.csv' AS fichier", "id AS ligne",
+        "timestamp_ntz'2027-01-01 10:00:00' AS recu_le", "concat('https://a.example/', id div 40) AS source_url")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = (latest_delivery(lines.union(lines), "poll_id").withColumn("place", F.spark_partition_id())
+                  .groupBy("poll_id").agg(F.count("*").alias("n"), F.count_distinct("place").alias("places")).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(r.n, r.places) for r in places] == [(40, 1)] * 10
