@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollspark.functions.names import fold_name
+from pollspark.operators.deliveries import LINE
 from pollspark.operators.first_round import GROUP
 
 # White space and all Unicode spaces, no-break ones included.
@@ -33,17 +34,24 @@ def repaired_names(lines: DataFrame, aliases: DataFrame) -> DataFrame:
                     F.coalesce("listed", "usual").alias("_repaired")).where("_name != _repaired"))
 
 
-def repair_first_round(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def counted_names(lines: DataFrame) -> DataFrame:
+    """What :func:`repaired_names` reads of delivered lines, each line once."""
+    return lines.select(*[c for c in lines.columns if c in (*LINE, "scrutin", "candidat")]).distinct()
+
+
+def repair_first_round(lines: DataFrame, aliases: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Delivered first-round lines, each once, with decimal commas and spaced
     thousands made readable and stray spellings of a candidate's name joined.
 
     Only score, echantillon_exprimes and candidat change. Whatever could be
     read before stays as it is, and so do marks such as ``n.d.``; mending the
-    result again changes nothing.
+    result again changes nothing. ``names`` may supply the stored result of
+    :func:`repaired_names`: Spark then knows how small it is and needn't
+    shuffle the lines for it.
     """
+    right = repaired_names(counted_names(lines), aliases) if names is None else names
     lines = lines.distinct()
     size = F.col("echantillon_exprimes")
-    right = repaired_names(lines, aliases)
     return (lines.join(right, (F.col("scrutin") == F.col("_contest")) & (F.col("candidat") == F.col("_name")), "left")
             .withColumn("candidat", F.coalesce("_repaired", "candidat"))
             .withColumn("score", F.regexp_replace("score", DECIMAL_COMMA, "$1.$2"))
