@@ -49,7 +49,7 @@ def uncertainty_backtest(spark: SparkSession, root: str) -> DataFrame:
 def runoff_outlook(spark: SparkSession, root: str) -> DataFrame:
     """How likely each runoff pairing is, and what its latest poll measured."""
     aliases = read_table(spark, root, "candidate_aliases")
-    polls = prepare_first_round(repaired(spark, root), aliases, AVERAGE_INPUT)
+    polls = prepare_first_round(repaired(spark, root, AVERAGE_INPUT), aliases, AVERAGE_INPUT)
     averages = written(fr.weighted_average(fr.poll_view(polls)), "mended-averages")
     duels = runoff(spark, root, ["scrutin", "duel_id", "candidat", "score", "terrain_end"])
     return outlook.runoff_outlook(averages, duels, aliases)
