@@ -42,7 +42,7 @@ def lineup_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def uncertainty_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Spread of new polls around the average before them."""
-    polls = prepare_first_round(repaired(spark, root), read_table(spark, root, "candidate_aliases"), TREND_INPUT)
+    polls = prepare_first_round(repaired(spark, root, TREND_INPUT), read_table(spark, root, "candidate_aliases"), TREND_INPUT)
     return repair.uncertainty_backtest(fr.poll_view(polls))
 
 

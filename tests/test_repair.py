@@ -65,3 +65,13 @@ def test_wide_matrices_hold_the_cells_of_the_long_ones(spark, data_dir):
         got = {(r[row], name): value for r in wide(spark, root).collect() for name, value in r.asDict().items()
                if name not in ("scrutin", "duel" if row == "duel" else "candidat") and value is not None}
         assert got == pytest.approx(cells) and got
+
+
+def test_figures_on_mended_polls_leave_unused_columns_in_the_files(spark, tmp_path):
+    from pollspark.plans import repair
+    from pollspark.plans.first_round import TREND_INPUT
+    from pollspark.schemas import SOURCE_SCHEMAS
+    for table in ("first_round_polls", "candidate_aliases"):
+        spark.createDataFrame([], SOURCE_SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    columns = repair.repaired(spark, str(tmp_path), TREND_INPUT).columns
+    assert "score" in columns and "source_url" not in columns
