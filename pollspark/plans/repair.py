@@ -36,7 +36,7 @@ def repair_first_round(spark: SparkSession, root: str) -> DataFrame:
 def lineup_effect(spark: SparkSession, root: str) -> DataFrame:
     """Gains and losses of candidates between two line-ups of the same waves."""
     columns = ["scrutin", "scenario", "scenario_id", "couverture", "candidat", "candidat_normalise", "score"]
-    return repair.lineup_effect(prepare_first_round(repaired(spark, root),
+    return repair.lineup_effect(prepare_first_round(repaired(spark, root, columns),
                                                     read_table(spark, root, "candidate_aliases"), columns))
 
 
