@@ -25,6 +25,19 @@ from pollspark.schemas import FIRST_ROUND_COLUMNS, RUNOFF_COLUMNS
 
 LINE = ["fichier", "ligne", "recu_le"]
 
+LINES_PER_TASK = 100_000
+
+
+def line_tasks(lines: DataFrame) -> int | None:
+    """The number of tasks that whole lines of a stored table should be dealt
+    to, or None for tables so small that Spark's own choice will do.
+
+    Spark sizes tasks by compressed bytes. Lines with their long URLs and
+    sponsors take many times that in memory, so hash tables and sorts of them
+    would spill. Counting a stored table reads only the footers of its files."""
+    tasks = lines.count() // LINES_PER_TASK + 1
+    return tasks if tasks > lines.sparkSession.sparkContext.defaultParallelism else None
+
 
 def latest_deliveries(deliveries: DataFrame, wave: str) -> DataFrame:
     """The latest (recu_le, fichier) of each wave among ``deliveries``
@@ -38,7 +51,7 @@ def latest_deliveries(deliveries: DataFrame, wave: str) -> DataFrame:
 
 def latest_delivery(rows: DataFrame, wave: str,
                     columns: Sequence[str] | None = None,
-                    deliveries: DataFrame | None = None) -> DataFrame:
+                    deliveries: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Lines of each wave's latest delivery (greatest recu_le, then greatest
     fichier), each delivered line once, restricted to ``columns`` plus the
     wave and line identity.
@@ -53,13 +66,16 @@ def latest_delivery(rows: DataFrame, wave: str,
     partitioning. A wave has a few dozen lines in a delivery, so a very large
     file is spread over many tasks, while lines that share their long source
     URL stay side by side and compress well, in the shuffle and in files
-    written from the result.
+    written from the result. ``tasks`` sets the number of these tasks (see
+    :func:`line_tasks`).
     """
     keep = list(dict.fromkeys([wave, *LINE, *(columns if columns is not None else rows.columns)]))
     latest = latest_deliveries(rows if deliveries is None else deliveries, wave)
     delivery = [wave, "recu_le", "fichier"]
+    if tasks:                                    # dealt alike, or the join would shuffle the lines again
+        latest = latest.repartition(tasks, *delivery)
     # A hash join needs no sort of the wide lines; its table holds one row per wave.
-    return (rows.select(*keep).repartition(*delivery)
+    return (rows.select(*keep).repartition(*([tasks] if tasks else []), *delivery)
             .join(latest.hint("shuffle_hash"), delivery, "left_semi").distinct())
 
 
@@ -76,7 +92,7 @@ def source_columns(columns: Sequence[str]) -> list[str]:
 
 def prepare_first_round(raw: DataFrame, aliases: DataFrame,
                         columns: Sequence[str] | None = None, *,
-                        keep_raw_size: bool = False) -> DataFrame:
+                        keep_raw_size: bool = False, tasks: int | None = None) -> DataFrame:
     """Current typed first-round table: latest delivery of each ``poll_id``,
     copies once, score and size parsed, sample weight ``poids`` and
     canonical name ``candidat_normalise`` added.
@@ -89,7 +105,7 @@ def prepare_first_round(raw: DataFrame, aliases: DataFrame,
     if keep_raw_size:
         wanted.append("echantillon_texte")
     source = [_DERIVED_FROM.get(c, c) for c in wanted]
-    return _typed(latest_delivery(raw, "poll_id", source), aliases, wanted)
+    return _typed(latest_delivery(raw, "poll_id", source, tasks=tasks), aliases, wanted)
 
 
 def delivered_first_round(raw: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,10 +130,11 @@ def _typed(lines: DataFrame, aliases: DataFrame, wanted: Sequence[str]) -> DataF
     return lines.select(*order, *(["echantillon_texte"] if "echantillon_texte" in wanted else []))
 
 
-def prepare_runoff(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def prepare_runoff(raw: DataFrame, columns: Sequence[str] | None = None, *,
+                   tasks: int | None = None) -> DataFrame:
     """Current typed runoff table: latest delivery of each ``duel_id``, copies
     once, score parsed. Names stay as published."""
-    current = latest_delivery(raw, "duel_id", columns)
+    current = latest_delivery(raw, "duel_id", columns, tasks=tasks)
     if "score" in current.columns:
         current = current.withColumn("score", parse_decimal("score"))
     return current.select(*[c for c in RUNOFF_COLUMNS if c in current.columns])

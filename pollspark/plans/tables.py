@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pollspark.session import shared_folder
-from pollspark.operators.deliveries import (distinct_measures, prepare_first_round,
+from pollspark.operators.deliveries import (distinct_measures, line_tasks, prepare_first_round,
                                             prepare_runoff)
 from pollspark.sources.tables import read_table
 
@@ -20,14 +20,15 @@ from pollspark.sources.tables import read_table
 def first_round(spark: SparkSession, root: str, columns: Sequence[str] | None = None, *,
                 keep_raw_size: bool = False) -> DataFrame:
     """The current typed first-round table of the folder ``root``."""
-    return prepare_first_round(read_table(spark, root, "first_round_polls"),
-                               read_table(spark, root, "candidate_aliases"),
-                               columns, keep_raw_size=keep_raw_size)
+    raw = read_table(spark, root, "first_round_polls")
+    return prepare_first_round(raw, read_table(spark, root, "candidate_aliases"), columns,
+                               keep_raw_size=keep_raw_size, tasks=line_tasks(raw) if columns is None else None)
 
 
 def runoff(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The current typed runoff table of the folder ``root``."""
-    return prepare_runoff(read_table(spark, root, "runoff_polls"), columns)
+    raw = read_table(spark, root, "runoff_polls")
+    return prepare_runoff(raw, columns, tasks=line_tasks(raw) if columns is None else None)
 
 
 def measures(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
