@@ -16,7 +16,7 @@ from pollspark.operators import context as cx
 from pollspark.operators import first_round as fr
 from pollspark.operators import measures as ms
 from pollspark.operators import runoff as ro
-from pollspark.operators.deliveries import prepare_first_round, prepare_runoff
+from pollspark.operators.deliveries import line_tasks, prepare_first_round, prepare_runoff
 from pollspark.operators.qualification import qualification_probability
 from pollspark.plans.first_round import SNAPSHOT_INPUT
 from pollspark.plans.load import PollTables, load_tables
@@ -148,8 +148,9 @@ def publish_changes(spark: SparkSession, root: str, since: str = "2027-03-01 00:
     touched = written(moved[0].union(moved[1]).distinct(), "touched-contests")
     polls, duels = (waves_of_touched_contests(lines, wave, touched) for lines, wave in delivered)
     here = lambda current: current.join(touched, "scrutin", "left_semi")
-    now = [written(here(prepare_first_round(polls, aliases)), "touched-first-round"),
-           written(here(prepare_runoff(duels)), "touched-runoff")]
+    tasks = [line_tasks(lines) for lines, _ in delivered]
+    now = [written(here(prepare_first_round(polls, aliases, tasks=tasks[0])), "touched-first-round"),
+           written(here(prepare_runoff(duels, tasks=tasks[1])), "touched-runoff")]
     past = [here(prepare_first_round(polls.where(~new), aliases, SNAPSHOT_INPUT)),
             here(prepare_runoff(duels.where(~new), SUMMARY_INPUT))]
 
